@@ -237,3 +237,155 @@ def quote_publish(spark, folder):
 
 def trade_frames_ohlc(spark, folder):
     return trades.trade_frames_ohlc(_frames(spark, folder))
+
+
+# Warehouse jobs ---------------------------------------------------------------
+# Each run writes into a fresh warehouse under the shared checkpoint folder,
+# seeded with the folder's core price table, and returns what it wrote.
+
+def _warehouse(spark: SparkSession, folder: str, seed_core: bool = True):
+    import uuid
+
+    from tickvault.plans.warehouse import Warehouse
+    from tickvault.session import run_dir
+
+    prepare(spark)
+    wh = Warehouse(spark, run_dir(spark, "warehouse"), prefix=f"w{uuid.uuid4().hex[:10]}_").init()
+    if seed_core:
+        wh.load_core(tables.stock_prices(spark, folder))
+    return wh
+
+
+def _window_batch(spark, folder, as_of, run_ts):
+    return cleaning.history_clean(history.history_scan(_raw(spark, folder), None, as_of), run_ts)
+
+
+def staging_replace(spark, folder, as_of: dt.date = history.DEFAULT_AS_OF, run_ts=None):
+    from tickvault.plans.daily import _stage
+
+    wh = _warehouse(spark, folder, seed_core=False)
+    return _stage(wh, _window_batch(spark, folder, as_of, run_ts or cleaning.utc_now()))
+
+
+def prices_upsert(spark, folder, as_of: dt.date = history.DEFAULT_AS_OF, run_ts=None):
+    from tickvault.plans.daily import _stage
+
+    wh = _warehouse(spark, folder)
+    staged = _stage(wh, _window_batch(spark, folder, as_of, run_ts or cleaning.utc_now()))
+    wh.prices_upsert(staged)
+    return wh.core()
+
+
+def history_backfill(spark, folder, run_ts=None):
+    from tickvault.plans import daily
+
+    wh = _warehouse(spark, folder)
+    daily.history_backfill(wh, _raw(spark, folder), run_ts or cleaning.utc_now())
+    return wh.core()
+
+
+def daily_batch_job(spark, folder, as_of: dt.date = history.DEFAULT_AS_OF, run_ts=None):
+    from tickvault.plans import daily
+
+    wh = _warehouse(spark, folder)
+    return daily.daily_batch_job(wh, _raw(spark, folder), run_ts or cleaning.utc_now(), as_of).summary
+
+
+def wide_ingest_job(spark, folder, tickers=None, run_ts=None):
+    from tickvault.plans import daily
+
+    wh = _warehouse(spark, folder)
+    daily.wide_ingest_job(wh, tables.wide_history(spark, folder), tickers or HOT_SYMBOLS,
+                          run_ts or cleaning.utc_now())
+    return wh.core()
+
+
+def analytics_publish(spark, folder, run_ts=None):
+    wh = _warehouse(spark, folder)
+    return wh.publish_analytics(run_ts or cleaning.utc_now())
+
+
+def ticker_summary(spark, folder, run_ts=None):
+    """The summary over the folder's core table, written as a table and
+    read back in order."""
+    wh = _warehouse(spark, folder, seed_core=False)
+    summary = analytics.ticker_summary(_prices(spark, folder), run_ts or cleaning.utc_now())
+    summary.write.mode("overwrite").option("path", f"{wh.location('analytics')}/ticker_summary") \
+        .saveAsTable(wh.summary_table)
+    return wh.summary()
+
+
+def table_read(spark, folder):
+    from tickvault import schemas
+    from tickvault.plans.warehouse import table_read as read
+
+    wh = _warehouse(spark, folder)
+    return read(spark, wh.core_table, schemas.STOCK_PRICES)
+
+
+def database_io(spark, folder):
+    from tickvault.sources import jdbc
+
+    prices = _prices(spark, folder)
+    return jdbc.round_trip(prices, jdbc.embedded_derby_url(), "STOCK_PRICES", "trade_date",
+                           driver=jdbc.DERBY_DRIVER)
+
+
+# Streams ------------------------------------------------------------------------
+# Each run streams the folder's table as its source, into sinks and a
+# checkpoint of its own under the shared checkpoint folder.
+
+def _stream_dirs(spark, label):
+    from tickvault.session import run_dir
+
+    root = run_dir(spark, label)
+    return f"{root}/sink", f"{root}/checkpoint"
+
+
+def _live_run(spark, folder):
+    from tickvault.streaming import live, sources
+
+    prepare(spark)
+    sink_root, checkpoint = _stream_dirs(spark, "live")
+    sink = live.LiveSink(spark, sink_root)
+    stream = sources.quote_file_stream(spark, folder, glob="quote_messages.parquet")
+    live.start_live_job(stream, sink, checkpoint, available_now=True).awaitTermination()
+    return sink
+
+
+def quote_stream_job(spark, folder):
+    return _live_run(spark, folder).bars()
+
+
+def live_quotes_stream(spark, folder):
+    return _live_run(spark, folder).quotes()
+
+
+def quote_source(spark, folder):
+    from tickvault.streaming import feed, sources
+
+    prepare(spark)
+    sink, checkpoint = _stream_dirs(spark, "quote-source")
+    stream = sources.quote_file_stream(spark, folder, glob="quote_messages.parquet")
+    feed.start_quote_copy(stream, sink, checkpoint, available_now=True).awaitTermination()
+    return spark.read.parquet(sink)
+
+
+def trade_feed_job(spark, folder):
+    from tickvault.streaming import feed, sources
+
+    prepare(spark)
+    sink, checkpoint = _stream_dirs(spark, "trade-feed")
+    stream = sources.frame_file_stream(spark, folder, glob="trade_frames.parquet")
+    feed.start_trade_feed(stream, sink, checkpoint, available_now=True).awaitTermination()
+    return spark.read.parquet(sink)
+
+
+def ohlc_1min_watermarked(spark, folder):
+    from tickvault.streaming import feed, sources
+
+    prepare(spark)
+    sink, checkpoint = _stream_dirs(spark, "watermarked")
+    stream = sources.quote_file_stream(spark, folder, glob="quote_messages.parquet")
+    feed.start_watermarked_bars(stream, sink, checkpoint, available_now=True).awaitTermination()
+    return spark.read.parquet(sink)

@@ -90,7 +90,8 @@ def history_dedupe(typed: DataFrame, order: str = "seq") -> DataFrame:
 
 
 def history_stamp(deduped: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """Drop ``seq`` and stamp every row with the run's one ingestion time."""
+    """Drop ``seq`` (if present) and stamp every row with the run's one
+    ingestion time."""
     return deduped.select(
         "ticker", "trade_date", *PRICE_FIELDS, "volume",
         ts_literal(run_ts).alias("ingested_at"),
