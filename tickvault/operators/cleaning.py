@@ -122,3 +122,29 @@ def nonempty_guard(cleaned: DataFrame) -> int:
 def utc_now() -> dt.datetime:
     """The current UTC time, for ``run_ts`` defaults."""
     return dt.datetime.now(dt.timezone.utc)
+
+
+# Reference SQL (DuckDB) over a table ``raw_history``; used by the tests.
+HISTORY_CONFORM_SQL = """
+SELECT seq, ticker, date_text AS trade_date, open_text AS open, high_text AS high, low_text AS low,
+       close_text AS close, adj_close_text AS adj_close, volume_text AS volume
+FROM raw_history
+"""
+
+_FINITE = "CASE WHEN isfinite(try_cast({c} AS DOUBLE)) THEN try_cast({c} AS DOUBLE) END AS {c}"
+HISTORY_CAST_SQL = f"""
+SELECT seq, ticker, CAST(strptime(substr(trade_date, 1, 10), '%Y-%m-%d') AS DATE) AS trade_date,
+       {_FINITE.format(c="open")}, {_FINITE.format(c="high")}, {_FINITE.format(c="low")},
+       {_FINITE.format(c="close")}, {_FINITE.format(c="adj_close")},
+       CASE WHEN v = floor(v) THEN CAST(v AS BIGINT) END AS volume
+FROM (SELECT *, try_cast(trim(volume) AS DECIMAL(38,9)) AS v FROM ({HISTORY_CONFORM_SQL}))
+"""
+
+HISTORY_REQUIRE_CLOSE_SQL = f"SELECT * FROM ({HISTORY_CAST_SQL}) WHERE close IS NOT NULL"
+
+HISTORY_DEDUPE_SQL = f"""
+SELECT seq, ticker, trade_date, open, high, low, close, adj_close, volume
+FROM (SELECT *, row_number() OVER (PARTITION BY ticker, trade_date ORDER BY seq DESC) AS rn
+      FROM ({HISTORY_REQUIRE_CLOSE_SQL}))
+WHERE rn = 1
+"""

@@ -131,7 +131,7 @@ DECODED_SQL = """
 SELECT "partition", "offset", "timestamp", value,
        CASE WHEN ok THEN try_cast(j->>'ticker' AS VARCHAR) END AS ticker,
        CASE WHEN ok AND json_type(j, 'price') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN CAST(j->>'price' AS DOUBLE)
-            WHEN ok AND lower(CAST(j->'price' AS VARCHAR)) = 'nan' THEN 'NaN'::DOUBLE END AS price,
+            WHEN ok AND json_type(j, 'price') = 'VARCHAR' AND (j->>'price') = 'NaN' THEN 'NaN'::DOUBLE END AS price,
        CASE WHEN ok AND json_type(j, 'volume') IN ('UBIGINT', 'BIGINT') THEN try_cast(j->>'volume' AS BIGINT) END AS volume,
        CASE WHEN ok AND json_type(j, 'ts') IN ('UBIGINT', 'BIGINT') THEN try_cast(j->>'ts' AS BIGINT) END AS ts,
        ok
@@ -139,3 +139,42 @@ FROM (SELECT *, json_type(j) = 'OBJECT' AND j IS NOT NULL AS ok
       FROM (SELECT *, try_cast(replace(decode(value), ': NaN', ': "NaN"') AS JSON) AS j
             FROM quote_messages))
 """
+
+TICKS_SQL = f"""
+SELECT "partition", "offset", "timestamp", ticker, price, volume, ts FROM ({DECODED_SQL})
+WHERE ok AND ticker IS NOT NULL AND ticker <> '' AND ts IS NOT NULL AND price IS NOT NULL AND isfinite(price)
+"""
+
+QUOTE_DECODE_SQL = f'SELECT "partition", "offset", ticker, price, volume, ts FROM ({DECODED_SQL})'
+
+QUOTE_REJECTS_SQL = f"""
+SELECT "partition", "offset", decode(value) AS value,
+       CASE WHEN NOT ok THEN 'malformed'
+            WHEN ticker IS NULL OR ticker = '' THEN 'no_ticker'
+            WHEN ts IS NULL THEN 'no_ts'
+            ELSE 'bad_price' END AS reason
+FROM ({DECODED_SQL})
+WHERE NOT (ok AND ticker IS NOT NULL AND ticker <> '' AND ts IS NOT NULL AND price IS NOT NULL
+           AND isfinite(price))
+"""
+
+QUOTE_EVENT_TIME_SQL = f"""
+SELECT "partition", "offset", ticker, price, volume, ts, epoch_ms(ts) AS event_time,
+       date_trunc('minute', epoch_ms(ts)) AS minute_ts
+FROM ({TICKS_SQL})
+"""
+
+OHLC_1MIN_SQL = f"""
+SELECT ticker, date_trunc('minute', epoch_ms(ts)) AS minute_ts,
+       first(price ORDER BY ts, "partition", "offset") AS open, max(price) AS high, min(price) AS low,
+       first(price ORDER BY ts DESC, "partition" DESC, "offset" DESC) AS close,
+       CAST(count(*) AS INTEGER) AS tick_count
+FROM ({TICKS_SQL}) GROUP BY ALL
+"""
+
+LATEST_QUOTES_SQL = f"""
+SELECT ticker, first(price ORDER BY ts DESC, "partition" DESC, "offset" DESC) AS price,
+       first(volume ORDER BY ts DESC, "partition" DESC, "offset" DESC) AS volume,
+       epoch_ms(max(ts)) AS quote_ts
+FROM ({TICKS_SQL}) GROUP BY ticker
+"""

@@ -58,3 +58,30 @@ def trade_frames_ohlc(frames: DataFrame) -> DataFrame:
     """
     ticks = quote_event_time(quote_normalize(trade_explode(frames)))
     return ohlc_bars(ticks, order=("ts", "received_at", "pos"))
+
+
+# Reference SQL (DuckDB) over ``trade_frames``.
+TRADE_EXPLODE_SQL = """
+WITH f AS (
+  SELECT received_at,
+         json_transform(frame, '{"type":"VARCHAR","data":[{"s":"VARCHAR","p":"DOUBLE","v":"DOUBLE","t":"BIGINT"}]}') AS j
+  FROM trade_frames)
+SELECT received_at, CAST(i - 1 AS INTEGER) AS pos, j.data[i].s AS ticker, j.data[i].p AS price,
+       coalesce(j.data[i].v, 0.0) AS volume, j.data[i].t AS ts
+FROM f, LATERAL range(1, len(j.data) + 1) AS r(i)
+WHERE j.type = 'trade' AND j.data IS NOT NULL
+"""
+
+QUOTE_NORMALIZE_SQL = f"""
+SELECT received_at, pos, ticker, CAST(round(CAST(price AS DECIMAL(38,9)), 4) AS DOUBLE) AS price,
+       CAST(trunc(volume) AS BIGINT) AS volume, ts
+FROM ({TRADE_EXPLODE_SQL})
+"""
+
+TRADE_FRAMES_OHLC_SQL = f"""
+SELECT ticker, date_trunc('minute', epoch_ms(ts)) AS minute_ts,
+       first(price ORDER BY ts, received_at, pos) AS open, max(price) AS high, min(price) AS low,
+       first(price ORDER BY ts DESC, received_at DESC, pos DESC) AS close,
+       CAST(count(*) AS INTEGER) AS tick_count
+FROM ({QUOTE_NORMALIZE_SQL}) GROUP BY ALL
+"""

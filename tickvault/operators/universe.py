@@ -43,3 +43,32 @@ def watchlist_quote_filter(ticks: DataFrame, watchlists: DataFrame) -> DataFrame
     """Valid ticks of symbols on any watch list, duplicates kept."""
     return bounded_join(ticks, symbol_universe(watchlists), "ticker", "left_semi") \
         .select("partition", "offset", "ticker", "price", "volume", "ts")
+
+
+# Reference SQL (DuckDB) over ``watchlists`` (and ``stock_prices``).
+_PIECES = """
+SELECT list_id, upper(regexp_replace(p, '^\\s+|\\s+$', '', 'g')) AS ticker
+FROM watchlists, unnest(string_split(coalesce(symbols, ''), ',')) AS t(p)
+"""
+LIST_SYMBOLS_SQL = f"SELECT DISTINCT list_id, ticker FROM ({_PIECES}) WHERE ticker <> ''"
+SYMBOL_UNIVERSE_SQL = f"SELECT DISTINCT ticker FROM ({LIST_SYMBOLS_SQL})"
+WATCHLIST_HISTORY_SQL = f"SELECT * FROM stock_prices WHERE ticker IN ({SYMBOL_UNIVERSE_SQL})"
+
+
+def _watchlist_sql():
+    from tickvault.operators.analytics import TICKER_SUMMARY_SQL
+    from tickvault.operators.ticks import TICKS_SQL
+
+    board = f"""
+SELECT m.list_id, m.ticker, s.last_close, s.period_return_pct, s.volatility_30d, s.avg_volume
+FROM ({LIST_SYMBOLS_SQL}) m JOIN ({TICKER_SUMMARY_SQL}) s USING (ticker)
+ORDER BY m.list_id, s.period_return_pct DESC NULLS FIRST, m.ticker
+"""
+    quotes = f"""
+SELECT "partition", "offset", ticker, price, volume, ts FROM ({TICKS_SQL})
+WHERE ticker IN ({SYMBOL_UNIVERSE_SQL})
+"""
+    return board, quotes
+
+
+WATCHLIST_LEADERBOARD_SQL, WATCHLIST_QUOTE_FILTER_SQL = _watchlist_sql()

@@ -216,3 +216,7 @@ def table_read(spark: SparkSession, name: str, schema: StructType) -> DataFrame:
     if not spark.catalog.tableExists(name):
         return spark.createDataFrame([], schema)
     return spark.table(name).select(*schema.fieldNames())
+
+
+# Reference SQL (DuckDB): reading the core table back returns it unchanged.
+TABLE_READ_SQL = "SELECT * FROM stock_prices"

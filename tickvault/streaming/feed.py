@@ -78,3 +78,7 @@ def start_watermarked_bars(messages: DataFrame, sink: str, checkpoint: str, dela
                            available_now: bool = False) -> StreamingQuery:
     """Append finished bars to a file sink."""
     return _start(watermarked_bars(messages, delay), sink, checkpoint, available_now=available_now)
+
+
+# Reference SQL (DuckDB): the subscriber delivers every message once, unchanged.
+QUOTE_SOURCE_SQL = 'SELECT key, value, "partition", "offset", "timestamp" FROM quote_messages'
