@@ -1,15 +1,17 @@
 """A layered Parquet warehouse: staging, core, analytics and realtime.
 
 Each layer is a catalog database with its own location under the
-warehouse root. ``core.stock_prices`` is partitioned by trade month and
-clustered by ticker inside each month, so an upsert rewrites only the
-months its batch touches and a ticker filter skips files by statistics.
+warehouse root. ``core.stock_prices`` is partitioned by trade year and
+sorted by ticker and date inside each file, so an upsert rewrites only the
+years its batch touches and a ticker filter skips row groups by their
+statistics. A year of daily bars for a whole market is a few gigabytes at
+most, a healthy partition; months would make many small files.
 
 Parquet enforces no key, so the upsert maintains ``(ticker, trade_date)``:
-it merges the batch with the touched months of core into a scratch
-folder, then swaps those months in with a dynamic partition overwrite. The
+it merges the batch with the touched years of core into a scratch
+folder, then swaps those years in with a dynamic partition overwrite. The
 scratch output is kept until the swap succeeds, so a failed swap is redone
-from it. The swap is not atomic across months and assumes one writer.
+from it. The swap is not atomic across years and assumes one writer.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from tickvault.operators import analytics
 from tickvault.session import prepare
 
 LAYERS = ("staging", "core", "analytics", "realtime")
-MONTH = "trade_month"
+YEAR = "trade_year"
 
 _PRICE_DDL = """ticker STRING, trade_date DATE, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE,
   adj_close DOUBLE, volume BIGINT, ingested_at TIMESTAMP"""
@@ -58,6 +60,15 @@ FROM {{daily_returns}}
 """
 
 
+def _cluster(df: DataFrame) -> DataFrame:
+    """Lay rows out by year, sorted by ticker and date inside each file.
+
+    The rebalance hint lets adaptive execution split a large year over
+    several tasks and merge small ones, so files come out evenly sized.
+    """
+    return df.hint("rebalance", YEAR).sortWithinPartitions(YEAR, "ticker", "trade_date")
+
+
 def _hadoop_delete(spark: SparkSession, path: str) -> None:
     """Delete a folder this job created, through the cluster's file system."""
     jvm = spark.sparkContext._jvm
@@ -105,8 +116,8 @@ class Warehouse:
         sql = self.spark.sql
         for layer in LAYERS:
             sql(f"CREATE DATABASE IF NOT EXISTS {self.db(layer)} LOCATION '{self.location(layer)}'")
-        sql(f"""CREATE TABLE IF NOT EXISTS {self.core_table} ({_PRICE_DDL}, {MONTH} STRING)
-                USING parquet PARTITIONED BY ({MONTH})
+        sql(f"""CREATE TABLE IF NOT EXISTS {self.core_table} ({_PRICE_DDL}, {YEAR} INT)
+                USING parquet PARTITIONED BY ({YEAR})
                 LOCATION '{self.location('core')}/stock_prices'""")
         sql(f"""CREATE TABLE IF NOT EXISTS {self.db('realtime')}.ohlc_1min ({_OHLC_DDL})
                 USING parquet LOCATION '{self.location('realtime')}/ohlc_1min'""")
@@ -118,14 +129,14 @@ class Warehouse:
         """The core price table in its declared columns."""
         return self.spark.table(self.core_table).select(*schemas.PRICE_COLUMNS)
 
-    def _with_month(self, df: DataFrame) -> DataFrame:
-        return df.select(*schemas.PRICE_COLUMNS).withColumn(MONTH, F.date_format("trade_date", "yyyy-MM"))
+    def _with_year(self, df: DataFrame) -> DataFrame:
+        return df.select(*schemas.PRICE_COLUMNS).withColumn(YEAR, F.year("trade_date"))
 
     def _write_core(self, df: DataFrame) -> None:
-        """Overwrite the months present in ``df``, clustered by ticker."""
-        ordered = (self._with_month(df) if MONTH not in df.columns else df)
-        ordered = ordered.repartitionByRange(MONTH, "ticker").sortWithinPartitions(MONTH, "ticker", "trade_date")
-        cols = [*schemas.PRICE_COLUMNS, MONTH]
+        """Overwrite the years present in ``df``, sorted by ticker and date."""
+        ordered = (self._with_year(df) if YEAR not in df.columns else df)
+        ordered = _cluster(ordered)
+        cols = [*schemas.PRICE_COLUMNS, YEAR]
         ordered.select(*cols).write.mode("overwrite").insertInto(self.core_table)
 
     def load_core(self, prices: DataFrame) -> None:
@@ -142,29 +153,28 @@ class Warehouse:
 
     # Upsert --------------------------------------------------------------
     def stage_merge(self, batch: DataFrame) -> str:
-        """Merge ``batch`` into the months of core it touches; write the
+        """Merge ``batch`` into the years of core it touches; write the
         result to a scratch folder and return that folder.
 
         A batch key takes all batch values, NULLs included; keys only in core
-        keep their rows; nothing is deleted. The month list is bounded by the
+        keep their rows; nothing is deleted. The year list is bounded by the
         calendar, so it is collected to restrict the core scan to the touched
         partitions.
         """
-        staged = self._with_month(batch)
-        months = [r[0] for r in staged.select(MONTH).distinct().collect()]
-        existing = self.spark.table(self.core_table).filter(F.col(MONTH).isin(months))
+        staged = self._with_year(batch)
+        years = [r[0] for r in staged.select(YEAR).distinct().collect()]
+        existing = self.spark.table(self.core_table).filter(F.col(YEAR).isin(years))
         kept = existing.join(staged.select("ticker", "trade_date"), ["ticker", "trade_date"], "left_anti")
-        merged = kept.select(*schemas.PRICE_COLUMNS, MONTH).unionByName(staged)
+        merged = kept.select(*schemas.PRICE_COLUMNS, YEAR).unionByName(staged)
         scratch = f"{self.root}/_merge/{uuid.uuid4().hex}"
-        (merged.repartitionByRange(MONTH, "ticker").sortWithinPartitions(MONTH, "ticker", "trade_date")
-         .write.partitionBy(MONTH).parquet(scratch))
+        _cluster(merged).write.partitionBy(YEAR).parquet(scratch)
         return scratch
 
     def apply_merge(self, scratch: str) -> None:
-        """Swap the merged months into core. Safe to repeat with the same
+        """Swap the merged years into core. Safe to repeat with the same
         scratch folder if an earlier attempt failed."""
         merged = self.spark.read.parquet(scratch)
-        merged.select(*schemas.PRICE_COLUMNS, MONTH).write.mode("overwrite").insertInto(self.core_table)
+        merged.select(*schemas.PRICE_COLUMNS, YEAR).write.mode("overwrite").insertInto(self.core_table)
         _hadoop_delete(self.spark, scratch)
 
     def prices_upsert(self, batch: DataFrame) -> int:

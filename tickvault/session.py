@@ -80,3 +80,19 @@ def run_dir(spark: SparkSession, label: str) -> str:
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def spread(df, *keys: str, min_partitions: int | None = None):
+    """Spread a narrow input over the session's cores before CPU-heavy work.
+
+    A single-file or single-row-group input scans as one task; parsing it
+    would then run on one core. When the input already has at least
+    ``min_partitions`` partitions (the default parallelism by default), as
+    any large table has, it is returned unchanged. Rows are hashed on
+    ``keys``, which avoids the sort a round-robin split needs.
+    """
+    spark = df.sparkSession
+    want = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want, *keys) if keys else df.repartition(want)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickvault import schemas
+from tickvault.session import spread
 
 
 def table_path(folder: str, name: str) -> str:
@@ -41,8 +42,12 @@ def watchlists(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quote_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_parquet(spark, table_path(folder, "quote_messages"), schemas.QUOTE_MESSAGES)
+    """Broker messages; spread over the cores, as decoding them is JSON work."""
+    return spread(read_parquet(spark, table_path(folder, "quote_messages"), schemas.QUOTE_MESSAGES),
+                  "partition", "offset")
 
 
 def trade_frames(spark: SparkSession, folder: str) -> DataFrame:
-    return read_parquet(spark, table_path(folder, "trade_frames"), schemas.TRADE_FRAMES)
+    """Captured frames; spread over the cores, as decoding them is JSON work."""
+    return spread(read_parquet(spark, table_path(folder, "trade_frames"), schemas.TRADE_FRAMES),
+                  "received_at", "frame")

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickvault.functions.time import ts_literal
 from tickvault.operators import microbatch, ticks
-from tickvault.session import prepare
+from tickvault.session import prepare, spread
 
 _AT = T.StructType([T.StructField("ts", T.LongType()), T.StructField("partition", T.IntegerType()),
                     T.StructField("offset", T.LongType())])
@@ -76,12 +76,18 @@ class LiveSink:
             .partitionBy("batch_id").parquet(self.path(name))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` handler: write this epoch's rejects, bars and quotes."""
+        """``foreachBatch`` handler: write this epoch's rejects, bars and quotes.
+
+        The decoded batch is persisted once and feeds all three writes.
+        """
         if batch.isEmpty():
             return
-        batch = batch.persist()
+        decoded = (ticks.classify(spread(batch, "partition", "offset"))
+                   .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+                   .select("partition", "offset", "value", "ticker", "price", "volume", "ts", "reason",
+                           "batch_id")
+                   .persist())
         try:
-            decoded = ticks.classify(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             rejects = decoded.filter(F.col("reason").isNotNull()).select(
                 "partition", "offset", F.col("value").cast("string").alias("value"), "reason", "batch_id")
             self._overwrite(rejects, "rejects")
@@ -94,7 +100,7 @@ class LiveSink:
             quotes = microbatch.batch_quotes(tick_rows, updated_at=now)
             self._overwrite(quotes.select(*QUOTE_DELTA.fieldNames()), "quote_deltas")
         finally:
-            batch.unpersist()
+            decoded.unpersist()
 
     # Folded views ----------------------------------------------------------
     def _latest_snapshot(self, name: str, schema: T.StructType) -> tuple[DataFrame, int]:
