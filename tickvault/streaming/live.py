@@ -59,11 +59,16 @@ class LiveSink:
 
     def create(self) -> "LiveSink":
         """Create the delta and snapshot folders if they are missing."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         for name, schema, part in (("bar_deltas", BAR_DELTA, "batch_id"),
                                    ("quote_deltas", QUOTE_DELTA, "batch_id"),
                                    ("rejects", REJECTS, "batch_id"),
                                    ("bar_snapshot", _with_upto(BAR_DELTA), "upto"),
                                    ("quote_snapshot", _with_upto(QUOTE_DELTA), "upto")):
+            path = jvm.org.apache.hadoop.fs.Path(self.path(name))
+            if path.getFileSystem(conf).exists(path):
+                continue
             self.spark.createDataFrame([], schema).write.mode("append").partitionBy(part) \
                 .parquet(self.path(name))
         return self
