@@ -354,11 +354,20 @@ def _live_run(spark, folder):
 
 
 def quote_stream_job(spark, folder):
-    return _live_run(spark, folder).bars()
+    """The live job over the folder's feed; returns the stored bars as
+    published to the warehouse's realtime layer."""
+    sink = _live_run(spark, folder)
+    wh = _warehouse(spark, folder, seed_core=False)
+    sink.publish(wh)
+    return spark.table(f"{wh.db('realtime')}.ohlc_1min")
 
 
 def live_quotes_stream(spark, folder):
-    return _live_run(spark, folder).quotes()
+    """The latest-quote table of the live job over the folder's feed."""
+    sink = _live_run(spark, folder)
+    wh = _warehouse(spark, folder, seed_core=False)
+    sink.publish(wh)
+    return spark.table(f"{wh.db('realtime')}.live_quotes")
 
 
 def quote_source(spark, folder):

@@ -150,6 +150,14 @@ class LiveSink:
         kept = microbatch.last_two_batches(quotes).withColumn("upto", upto_col)
         self._write_snapshot(kept.select(*_with_upto(QUOTE_DELTA).fieldNames()), "quote_snapshot")
 
+    def publish(self, warehouse) -> None:
+        """Materialise the stored bars and quotes into the warehouse's
+        ``realtime.ohlc_1min`` and ``realtime.live_quotes`` tables."""
+        warehouse.init()
+        realtime = warehouse.db("realtime")
+        self.bars().write.mode("overwrite").insertInto(f"{realtime}.ohlc_1min")
+        self.quotes().write.mode("overwrite").insertInto(f"{realtime}.live_quotes")
+
     def _write_snapshot(self, df: DataFrame, name: str) -> None:
         df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("upto").parquet(self.path(name))
