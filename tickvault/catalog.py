@@ -256,23 +256,18 @@ def _warehouse(spark: SparkSession, folder: str, seed_core: bool = True):
     return wh
 
 
-def _window_batch(spark, folder, as_of, run_ts):
-    return cleaning.history_clean(history.history_scan(_raw(spark, folder), None, as_of), run_ts)
-
-
 def staging_replace(spark, folder, as_of: dt.date = history.DEFAULT_AS_OF, run_ts=None):
-    from tickvault.plans.daily import _stage
+    from tickvault.plans import daily
 
     wh = _warehouse(spark, folder, seed_core=False)
-    return _stage(wh, _window_batch(spark, folder, as_of, run_ts or cleaning.utc_now()))
+    return daily.staging_job(wh, _raw(spark, folder), run_ts or cleaning.utc_now(), as_of)
 
 
 def prices_upsert(spark, folder, as_of: dt.date = history.DEFAULT_AS_OF, run_ts=None):
-    from tickvault.plans.daily import _stage
+    from tickvault.plans import daily
 
     wh = _warehouse(spark, folder)
-    staged = _stage(wh, _window_batch(spark, folder, as_of, run_ts or cleaning.utc_now()))
-    wh.prices_upsert(staged)
+    daily.upsert_job(wh, _raw(spark, folder), run_ts or cleaning.utc_now(), as_of)
     return wh.core()
 
 

@@ -125,26 +125,30 @@ def utc_now() -> dt.datetime:
 
 
 # Reference SQL (DuckDB) over a table ``raw_history``; used by the tests.
-HISTORY_CONFORM_SQL = """
+def _cleaning_sql(source: str) -> tuple[str, str, str, str, str]:
+    conform = f"""
 SELECT seq, ticker, date_text AS trade_date, open_text AS open, high_text AS high, low_text AS low,
        close_text AS close, adj_close_text AS adj_close, volume_text AS volume
-FROM raw_history
+FROM {source}
 """
-
-_FINITE = "CASE WHEN isfinite(try_cast({c} AS DOUBLE)) THEN try_cast({c} AS DOUBLE) END AS {c}"
-HISTORY_CAST_SQL = f"""
+    finite = "CASE WHEN isfinite(try_cast({c} AS DOUBLE)) THEN try_cast({c} AS DOUBLE) END AS {c}"
+    cast = f"""
 SELECT seq, ticker, CAST(strptime(substr(trade_date, 1, 10), '%Y-%m-%d') AS DATE) AS trade_date,
-       {_FINITE.format(c="open")}, {_FINITE.format(c="high")}, {_FINITE.format(c="low")},
-       {_FINITE.format(c="close")}, {_FINITE.format(c="adj_close")},
+       {finite.format(c="open")}, {finite.format(c="high")}, {finite.format(c="low")},
+       {finite.format(c="close")}, {finite.format(c="adj_close")},
        CASE WHEN v = floor(v) THEN CAST(v AS BIGINT) END AS volume
-FROM (SELECT *, try_cast(trim(volume) AS DECIMAL(38,9)) AS v FROM ({HISTORY_CONFORM_SQL}))
+FROM (SELECT *, try_cast(trim(volume) AS DECIMAL(38,9)) AS v FROM ({conform}))
 """
-
-HISTORY_REQUIRE_CLOSE_SQL = f"SELECT * FROM ({HISTORY_CAST_SQL}) WHERE close IS NOT NULL"
-
-HISTORY_DEDUPE_SQL = f"""
+    require_close = f"SELECT * FROM ({cast}) WHERE close IS NOT NULL"
+    dedupe = f"""
 SELECT seq, ticker, trade_date, open, high, low, close, adj_close, volume
 FROM (SELECT *, row_number() OVER (PARTITION BY ticker, trade_date ORDER BY seq DESC) AS rn
-      FROM ({HISTORY_REQUIRE_CLOSE_SQL}))
+      FROM ({require_close}))
 WHERE rn = 1
 """
+    clean = f"SELECT ticker, trade_date, open, high, low, close, adj_close, volume FROM ({dedupe})"
+    return conform, cast, require_close, dedupe, clean
+
+
+(HISTORY_CONFORM_SQL, HISTORY_CAST_SQL, HISTORY_REQUIRE_CLOSE_SQL, HISTORY_DEDUPE_SQL,
+ HISTORY_CLEAN_SQL) = _cleaning_sql("raw_history")

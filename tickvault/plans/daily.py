@@ -30,24 +30,47 @@ class RunResult:
     summary: DataFrame | None = None
 
 
-def _stage(wh: Warehouse, cleaned: DataFrame) -> DataFrame:
-    """Guard, then replace staging; the staged table is the batch from here
-    on, which also cuts the cleaning lineage."""
+def stage_batch(wh: Warehouse, cleaned: DataFrame) -> tuple[DataFrame, int]:
+    """Guard, then replace staging with the cleaned batch.
+
+    Returns the staged table, which is the batch from here on (reading it
+    back also cuts the cleaning lineage), and its row count.
+    """
     cleaned = cleaned.persist()
     try:
-        cleaning.nonempty_guard(cleaned)
-        return wh.staging_replace(cleaned)
+        n = cleaning.nonempty_guard(cleaned)
+        return wh.staging_replace(cleaned), n
     finally:
         cleaned.unpersist()
 
 
+def window_batch(raw: DataFrame, run_ts: dt.datetime, as_of: dt.date = history.DEFAULT_AS_OF,
+                 symbols: Iterable[str] | None = None) -> DataFrame:
+    """The cleaned look-back window of landed extracts."""
+    return cleaning.history_clean(history.history_scan(raw, symbols, as_of), run_ts)
+
+
+def staging_job(wh: Warehouse, raw: DataFrame, run_ts: dt.datetime,
+                as_of: dt.date = history.DEFAULT_AS_OF) -> DataFrame:
+    """Replace staging with this run's cleaned batch; return it read back."""
+    wh.init()
+    return stage_batch(wh, window_batch(raw, run_ts, as_of))[0]
+
+
+def upsert_job(wh: Warehouse, raw: DataFrame, run_ts: dt.datetime,
+               as_of: dt.date = history.DEFAULT_AS_OF) -> RunResult:
+    """Clean the look-back window, stage it and upsert it into core."""
+    wh.init()
+    staged, n = stage_batch(wh, window_batch(raw, run_ts, as_of))
+    return RunResult(staged, wh.prices_upsert(staged, n))
+
+
 def daily_batch_job(wh: Warehouse, raw: DataFrame, run_ts: dt.datetime,
                     as_of: dt.date = history.DEFAULT_AS_OF, symbols: Iterable[str] | None = None) -> RunResult:
     """Initialise, ingest the look-back window of landed extracts, publish."""
     wh.init()
-    scanned = history.history_scan(raw, symbols, as_of)
-    staged = _stage(wh, cleaning.history_clean(scanned, run_ts))
-    affected = wh.prices_upsert(staged)
+    staged, n = stage_batch(wh, window_batch(raw, run_ts, as_of, symbols))
+    affected = wh.prices_upsert(staged, n)
     wh.publish_analytics(run_ts)
     return RunResult(staged, affected, wh.summary())
 
@@ -61,8 +84,8 @@ def wide_ingest_job(wh: Warehouse, wide: DataFrame, tickers: Iterable[str], run_
     wh.init()
     bars = history.wide_to_bars(history.history_unpivot(wide, tickers))
     cleaned = cleaning.history_stamp(cleaning.history_require_close(bars), run_ts)
-    staged = _stage(wh, cleaned)
-    affected = wh.prices_upsert(staged)
+    staged, n = stage_batch(wh, cleaned)
+    affected = wh.prices_upsert(staged, n)
     return RunResult(staged, affected)
 
 
@@ -73,6 +96,31 @@ def history_backfill(wh: Warehouse, raw: DataFrame, run_ts: dt.datetime) -> RunR
     the extracts one by one in landing order.
     """
     wh.init()
-    staged = _stage(wh, cleaning.history_clean(raw, run_ts))
-    affected = wh.prices_upsert(staged)
+    staged, n = stage_batch(wh, cleaning.history_clean(raw, run_ts))
+    affected = wh.prices_upsert(staged, n)
     return RunResult(staged, affected)
+
+
+# Reference SQL (DuckDB) for the jobs' results, without the run's own
+# timestamps (ingested_at, refreshed_at); used by the tests.
+def _jobs_sql():
+    from tickvault.operators.analytics import TICKER_SUMMARY_SQL
+    from tickvault.operators.cleaning import HISTORY_CLEAN_SQL, _cleaning_sql
+
+    window_clean = _cleaning_sql(f"({history.HISTORY_SCAN_SQL})")[4]
+    cols = "ticker, trade_date, open, high, low, close, adj_close, volume"
+
+    def merged(batch: str) -> str:
+        return f"""
+SELECT {cols} FROM ({batch})
+UNION ALL
+SELECT {cols} FROM stock_prices s
+WHERE NOT EXISTS (SELECT 1 FROM ({batch}) b WHERE b.ticker = s.ticker AND b.trade_date = s.trade_date)
+"""
+
+    upsert = merged(window_clean)
+    summary = f"WITH stock_prices AS ({upsert}) {TICKER_SUMMARY_SQL}"
+    return window_clean, upsert, merged(HISTORY_CLEAN_SQL), summary
+
+
+STAGING_REPLACE_SQL, PRICES_UPSERT_SQL, HISTORY_BACKFILL_SQL, DAILY_BATCH_JOB_SQL = _jobs_sql()

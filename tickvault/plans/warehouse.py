@@ -177,13 +177,14 @@ class Warehouse:
         merged.select(*schemas.PRICE_COLUMNS, YEAR).write.mode("overwrite").insertInto(self.core_table)
         _hadoop_delete(self.spark, scratch)
 
-    def prices_upsert(self, batch: DataFrame) -> int:
+    def prices_upsert(self, batch: DataFrame, rows: int | None = None) -> int:
         """Upsert a cleaned batch (unique keys, non-NULL close) into core.
 
         Returns the rows inserted plus updated: every batch row is one or
-        the other.
+        the other, so it is the batch's row count (``rows`` when the caller
+        already counted it).
         """
-        affected = batch.count()
+        affected = batch.count() if rows is None else rows
         self.apply_merge(self.stage_merge(batch))
         return affected
 

@@ -47,12 +47,22 @@ REJECTS = T.StructType([
 ])
 
 
+# Fold deltas into a new snapshot after this many batches: hourly at 5 s.
+COMPACT_EVERY = 720
+
+
 class LiveSink:
-    """Delta folders and folded views of the live job, rooted at ``root``."""
+    """Delta folders and folded views of the live job, rooted at ``root``.
+
+    Every ``compact_every`` batches the handler folds the deltas into a new
+    snapshot, so reading the stored tables never scans more than that many
+    deltas; ``0`` turns compaction off.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = COMPACT_EVERY):
         self.spark = prepare(spark)
         self.root = root.rstrip("/")
+        self.compact_every = compact_every
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -106,6 +116,8 @@ class LiveSink:
             self._overwrite(quotes.select(*QUOTE_DELTA.fieldNames()), "quote_deltas")
         finally:
             decoded.unpersist()
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch_id)
 
     # Folded views ----------------------------------------------------------
     def _latest_snapshot(self, name: str, schema: T.StructType) -> tuple[DataFrame, int]:
