@@ -136,9 +136,9 @@ class LiveSink:
         """The stored one-minute bars."""
         return microbatch.fold_bars(self._inputs("bar_snapshot", "bar_deltas", BAR_DELTA), order)
 
-    def quotes(self) -> DataFrame:
+    def quotes(self, order: str = "arrival") -> DataFrame:
         """The stored latest-quote table."""
-        return microbatch.fold_quotes(self._inputs("quote_snapshot", "quote_deltas", QUOTE_DELTA))
+        return microbatch.fold_quotes(self._inputs("quote_snapshot", "quote_deltas", QUOTE_DELTA), order)
 
     def rejects(self) -> DataFrame:
         return self._read("rejects", REJECTS)
@@ -147,8 +147,8 @@ class LiveSink:
         """Fold the newest snapshot and the deltas up to batch ``upto`` into a
         new snapshot ``upto=<upto>``.
 
-        Bars keep their fold keys and quotes keep each ticker's last two
-        batches, so folding the snapshot with later deltas gives the same
+        Bars keep their fold keys and quotes keep each ticker's two newest
+        batch quotes by arrival and by event time, so folding the snapshot with later deltas gives the same
         result as folding every delta. Readers use only the newest snapshot,
         which is complete before it becomes the newest.
         """
@@ -159,7 +159,7 @@ class LiveSink:
                   .withColumn("batch_id", upto_col).withColumn("upto", upto_col))
         self._write_snapshot(folded.select(*_with_upto(BAR_DELTA).fieldNames()), "bar_snapshot")
         quotes = self._inputs("quote_snapshot", "quote_deltas", QUOTE_DELTA).filter(F.col("batch_id") <= upto_col)
-        kept = microbatch.last_two_batches(quotes).withColumn("upto", upto_col)
+        kept = microbatch.quotes_to_keep(quotes).withColumn("upto", upto_col)
         self._write_snapshot(kept.select(*_with_upto(QUOTE_DELTA).fieldNames()), "quote_snapshot")
 
     def publish(self, warehouse) -> None:
