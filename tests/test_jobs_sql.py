@@ -1,4 +1,4 @@
-"""Writing jobs against DuckDB reference SQL, leaving out the run's timestamps."""
+"""Writing jobs against DuckDB expected-result SQL, leaving out the run's timestamps."""
 
 import pytest
 
@@ -20,7 +20,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_job_matches_reference_sql(spark, request, name, which):
+def test_job_matches_expected_sql(spark, request, name, which):
     folder = request.getfixturevalue(which)
     query, sql, ordered, drop = CASES[name]
     assert_matches_sql(query(spark, folder), folder, sql, ordered=ordered, drop=drop)

@@ -124,7 +124,7 @@ def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
-# Reference SQL (DuckDB) over a table ``raw_history``; used by the tests.
+# Expected-result SQL (DuckDB) over a table ``raw_history``; used by the tests.
 def _cleaning_sql(source: str) -> tuple[str, str, str, str, str]:
     conform = f"""
 SELECT seq, ticker, date_text AS trade_date, open_text AS open, high_text AS high, low_text AS low,

@@ -126,7 +126,7 @@ def latest_quotes(ticks: DataFrame) -> DataFrame:
         "ticker", "_q.price", "_q.volume", epoch_ms_to_ts("_q.ts").alias("quote_ts"))
 
 
-# Reference SQL (DuckDB) over a table ``quote_messages``.
+# Expected-result SQL (DuckDB) over a table ``quote_messages``.
 DECODED_SQL = """
 SELECT "partition", "offset", "timestamp", value,
        CASE WHEN ok THEN try_cast(j->>'ticker' AS VARCHAR) END AS ticker,

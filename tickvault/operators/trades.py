@@ -60,7 +60,7 @@ def trade_frames_ohlc(frames: DataFrame) -> DataFrame:
     return ohlc_bars(ticks, order=("ts", "received_at", "pos"))
 
 
-# Reference SQL (DuckDB) over ``trade_frames``.
+# Expected-result SQL (DuckDB) over ``trade_frames``.
 TRADE_EXPLODE_SQL = """
 WITH f AS (
   SELECT received_at,

@@ -45,7 +45,7 @@ def watchlist_quote_filter(ticks: DataFrame, watchlists: DataFrame) -> DataFrame
         .select("partition", "offset", "ticker", "price", "volume", "ts")
 
 
-# Reference SQL (DuckDB) over ``watchlists`` (and ``stock_prices``).
+# Expected-result SQL (DuckDB) over ``watchlists`` (and ``stock_prices``).
 _PIECES = """
 SELECT list_id, upper(regexp_replace(p, '^\\s+|\\s+$', '', 'g')) AS ticker
 FROM watchlists, unnest(string_split(coalesce(symbols, ''), ',')) AS t(p)

@@ -101,7 +101,7 @@ def history_backfill(wh: Warehouse, raw: DataFrame, run_ts: dt.datetime) -> RunR
     return RunResult(staged, affected)
 
 
-# Reference SQL (DuckDB) for the jobs' results, without the run's own
+# Expected-result SQL (DuckDB) for the jobs' results, without the run's own
 # timestamps (ingested_at, refreshed_at); used by the tests.
 def _jobs_sql():
     from tickvault.operators.analytics import TICKER_SUMMARY_SQL

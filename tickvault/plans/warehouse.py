@@ -229,5 +229,5 @@ def table_read(spark: SparkSession, name: str, schema: StructType) -> DataFrame:
     return spark.table(name).select(*schema.fieldNames())
 
 
-# Reference SQL (DuckDB): reading the core table back returns it unchanged.
+# Expected-result SQL (DuckDB): reading the core table back returns it unchanged.
 TABLE_READ_SQL = "SELECT * FROM stock_prices"

@@ -80,5 +80,5 @@ def start_watermarked_bars(messages: DataFrame, sink: str, checkpoint: str, dela
     return _start(watermarked_bars(messages, delay), sink, checkpoint, available_now=available_now)
 
 
-# Reference SQL (DuckDB): the subscriber delivers every message once, unchanged.
+# Expected-result SQL (DuckDB): the subscriber delivers every message once, unchanged.
 QUOTE_SOURCE_SQL = 'SELECT key, value, "partition", "offset", "timestamp" FROM quote_messages'
