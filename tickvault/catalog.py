@@ -393,3 +393,9 @@ def ohlc_1min_watermarked(spark, folder):
     stream = sources.quote_file_stream(spark, folder, glob="quote_messages.parquet")
     feed.start_watermarked_bars(stream, sink, checkpoint, available_now=True).awaitTermination()
     return spark.read.parquet(sink)
+
+
+def live_quotes_event_time(spark, folder):
+    """The latest-quote table when quotes rank by event time across the
+    5 s broker-time batches: a stale late tick never replaces a newer quote."""
+    return microbatch.fold_quotes(microbatch.batch_quotes(_batched_ticks(spark, folder)), "event_time")
