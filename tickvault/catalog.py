@@ -10,12 +10,18 @@ checkpoint folder and return what they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickvault import schemas
 from tickvault.operators import analytics, cleaning, microbatch, serving, ticks, trades, universe
-from tickvault.session import prepare
-from tickvault.sources import history, tables
+from tickvault.plans import daily
+from tickvault.plans.warehouse import Warehouse
+from tickvault.plans.warehouse import table_read as read_table
+from tickvault.session import prepare, run_dir
+from tickvault.sources import history, jdbc, tables
+from tickvault.streaming import feed, live, sources
 
 # The busiest symbol, shown by the single-ticker dashboard queries.
 DEFAULT_TICKER = "ZQRV"
@@ -244,11 +250,6 @@ def trade_frames_ohlc(spark, folder):
 # seeded with the folder's core price table, and returns what it wrote.
 
 def _warehouse(spark: SparkSession, folder: str, seed_core: bool = True):
-    import uuid
-
-    from tickvault.plans.warehouse import Warehouse
-    from tickvault.session import run_dir
-
     prepare(spark)
     wh = Warehouse(spark, run_dir(spark, "warehouse"), prefix=f"w{uuid.uuid4().hex[:10]}_").init()
     if seed_core:
@@ -257,38 +258,28 @@ def _warehouse(spark: SparkSession, folder: str, seed_core: bool = True):
 
 
 def staging_replace(spark, folder, as_of: dt.date = history.DEFAULT_AS_OF, run_ts=None):
-    from tickvault.plans import daily
-
     wh = _warehouse(spark, folder, seed_core=False)
     return daily.staging_job(wh, _raw(spark, folder), run_ts or cleaning.utc_now(), as_of)
 
 
 def prices_upsert(spark, folder, as_of: dt.date = history.DEFAULT_AS_OF, run_ts=None):
-    from tickvault.plans import daily
-
     wh = _warehouse(spark, folder)
     daily.upsert_job(wh, _raw(spark, folder), run_ts or cleaning.utc_now(), as_of)
     return wh.core()
 
 
 def history_backfill(spark, folder, run_ts=None):
-    from tickvault.plans import daily
-
     wh = _warehouse(spark, folder)
     daily.history_backfill(wh, _raw(spark, folder), run_ts or cleaning.utc_now())
     return wh.core()
 
 
 def daily_batch_job(spark, folder, as_of: dt.date = history.DEFAULT_AS_OF, run_ts=None):
-    from tickvault.plans import daily
-
     wh = _warehouse(spark, folder)
     return daily.daily_batch_job(wh, _raw(spark, folder), run_ts or cleaning.utc_now(), as_of).summary
 
 
 def wide_ingest_job(spark, folder, tickers=None, run_ts=None):
-    from tickvault.plans import daily
-
     wh = _warehouse(spark, folder)
     daily.wide_ingest_job(wh, tables.wide_history(spark, folder), tickers or HOT_SYMBOLS,
                           run_ts or cleaning.utc_now())
@@ -311,16 +302,11 @@ def ticker_summary(spark, folder, run_ts=None):
 
 
 def table_read(spark, folder):
-    from tickvault import schemas
-    from tickvault.plans.warehouse import table_read as read
-
     wh = _warehouse(spark, folder)
-    return read(spark, wh.core_table, schemas.STOCK_PRICES)
+    return read_table(spark, wh.core_table, schemas.STOCK_PRICES)
 
 
 def database_io(spark, folder):
-    from tickvault.sources import jdbc
-
     prices = _prices(spark, folder)
     return jdbc.round_trip(prices, jdbc.embedded_derby_url(), "STOCK_PRICES", "trade_date",
                            driver=jdbc.DERBY_DRIVER)
@@ -331,15 +317,11 @@ def database_io(spark, folder):
 # checkpoint of its own under the shared checkpoint folder.
 
 def _stream_dirs(spark, label):
-    from tickvault.session import run_dir
-
     root = run_dir(spark, label)
     return f"{root}/sink", f"{root}/checkpoint"
 
 
 def _live_run(spark, folder):
-    from tickvault.streaming import live, sources
-
     prepare(spark)
     sink_root, checkpoint = _stream_dirs(spark, "live")
     sink = live.LiveSink(spark, sink_root)
@@ -366,8 +348,6 @@ def live_quotes_stream(spark, folder):
 
 
 def quote_source(spark, folder):
-    from tickvault.streaming import feed, sources
-
     prepare(spark)
     sink, checkpoint = _stream_dirs(spark, "quote-source")
     stream = sources.quote_file_stream(spark, folder, glob="quote_messages.parquet")
@@ -376,8 +356,6 @@ def quote_source(spark, folder):
 
 
 def trade_feed_job(spark, folder):
-    from tickvault.streaming import feed, sources
-
     prepare(spark)
     sink, checkpoint = _stream_dirs(spark, "trade-feed")
     stream = sources.frame_file_stream(spark, folder, glob="trade_frames.parquet")
@@ -386,8 +364,6 @@ def trade_feed_job(spark, folder):
 
 
 def ohlc_1min_watermarked(spark, folder):
-    from tickvault.streaming import feed, sources
-
     prepare(spark)
     sink, checkpoint = _stream_dirs(spark, "watermarked")
     stream = sources.quote_file_stream(spark, folder, glob="quote_messages.parquet")
