@@ -71,7 +71,7 @@ def daily_batch_job(wh: Warehouse, raw: DataFrame, run_ts: dt.datetime,
     wh.init()
     staged, n = stage_batch(wh, window_batch(raw, run_ts, as_of, symbols))
     affected = wh.prices_upsert(staged, n)
-    wh.publish_analytics(run_ts)
+    wh.publish_analytics(run_ts, with_counts=False)
     return RunResult(staged, affected, wh.summary())
 
 

@@ -189,10 +189,11 @@ class Warehouse:
         return affected
 
     # Analytics -----------------------------------------------------------
-    def publish_analytics(self, run_ts: dt.datetime) -> DataFrame:
+    def publish_analytics(self, run_ts: dt.datetime, with_counts: bool = True) -> DataFrame | None:
         """Replace the three analytics views and rebuild the summary table.
 
-        Returns one row per published object with its row count.
+        Returns one row per published object with its row count, or nothing
+        when ``with_counts`` is off (counting runs every view once).
         """
         sql = self.spark.sql
         core = self.core_table
@@ -206,6 +207,8 @@ class Warehouse:
         (summary.write.mode("overwrite")
          .option("path", f"{self.location('analytics')}/ticker_summary")
          .saveAsTable(self.summary_table))
+        if not with_counts:
+            return None
         rows = [
             ("analytics", name, "view", self.spark.table(self.view(name)).count())
             for name in ("daily_returns", "moving_averages", "volatility")

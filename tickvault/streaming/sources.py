@@ -30,19 +30,21 @@ def quote_file_stream(spark: SparkSession, folder: str, glob: str | None = None,
     return file_stream(spark, folder, schemas.QUOTE_MESSAGES, glob, max_files_per_trigger)
 
 
-def quote_kafka_stream(spark: SparkSession, servers: str, topic: str,
-                       starting_offsets: str = "latest") -> DataFrame:
+def quote_kafka_stream(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "latest",
+                       max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to the quote topic; on first start, from the latest offset.
 
     Needs the Kafka connector on the classpath. After a restart the query's
     checkpoint, not ``starting_offsets``, decides where reading resumes.
+    ``max_offsets_per_trigger`` caps a micro-batch after a backlog.
     """
-    return (spark.readStream.format("kafka")
-            .option("kafka.bootstrap.servers", servers)
-            .option("subscribe", topic)
-            .option("startingOffsets", starting_offsets)
-            .load()
-            .select(*schemas.QUOTE_MESSAGES.fieldNames()))
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", servers)
+              .option("subscribe", topic)
+              .option("startingOffsets", starting_offsets))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    return reader.load().select(*schemas.QUOTE_MESSAGES.fieldNames())
 
 
 def frame_file_stream(spark: SparkSession, folder: str, glob: str | None = None,
