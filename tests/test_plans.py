@@ -27,14 +27,19 @@ def test_no_python_in_plans(spark, sf001, name):
         assert marker not in text
 
 
-def test_daily_metrics_shuffles_once(spark, sf001):
+def test_daily_windows_split_tickers_by_year(spark, sf001):
     text = plan(catalog.daily_metrics(spark, sf001))
-    assert text.count("Exchange") == 1
+    lag = next(line for line in text.split("\n") if "lag(close" in line)
+    assert "windowspecdefinition(ticker#" in lag and ", _seg#" in lag
+    # Full price rows move in one shuffle; the halo side is cut to 30 rows
+    # per ticker and year before its own.
+    assert text.count("Exchange hashpartitioning(ticker#") == 3
+    assert "WindowGroupLimit" in text and "Partial" in text
 
 
-def test_summary_reuses_window_partitioning(spark, sf001):
-    text = catalog.summary_enrich(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert text.count("Exchange hashpartitioning") == 1
+def test_summary_combines_per_ticker_before_its_shuffle(spark, sf001):
+    text = plan(catalog.summary_enrich(spark, sf001))
+    assert "partial_min_by" in text and "partial_max_by" in text
 
 
 def test_tails_limit_groups_before_the_shuffle(spark, sf001):
