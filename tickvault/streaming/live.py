@@ -68,19 +68,18 @@ class LiveSink:
         return f"{self.root}/{name}"
 
     def create(self) -> "LiveSink":
-        """Create the delta and snapshot folders if they are missing."""
+        """Create the delta and snapshot folders if they are missing.
+
+        Every read names its schema, so an empty folder reads as an empty
+        table.
+        """
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        for name, schema, part in (("bar_deltas", BAR_DELTA, "batch_id"),
-                                   ("quote_deltas", QUOTE_DELTA, "batch_id"),
-                                   ("rejects", REJECTS, "batch_id"),
-                                   ("bar_snapshot", _with_upto(BAR_DELTA), "upto"),
-                                   ("quote_snapshot", _with_upto(QUOTE_DELTA), "upto")):
+        for name in ("bar_deltas", "quote_deltas", "rejects", "bar_snapshot", "quote_snapshot"):
             path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-            if path.getFileSystem(conf).exists(path):
-                continue
-            self.spark.createDataFrame([], schema).write.mode("append").partitionBy(part) \
-                .parquet(self.path(name))
+            fs = path.getFileSystem(conf)
+            if not fs.exists(path):
+                fs.mkdirs(path)
         return self
 
     def _read(self, name: str, schema: T.StructType) -> DataFrame:
