@@ -56,13 +56,15 @@ class LiveSink:
 
     Every ``compact_every`` batches the handler folds the deltas into a new
     snapshot, so reading the stored tables never scans more than that many
-    deltas; ``0`` turns compaction off.
+    deltas; ``0`` turns compaction off. With a ``warehouse``, each compaction
+    also refreshes its ``realtime`` tables.
     """
 
-    def __init__(self, spark: SparkSession, root: str, compact_every: int = COMPACT_EVERY):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = COMPACT_EVERY, warehouse=None):
         self.spark = prepare(spark)
         self.root = root.rstrip("/")
         self.compact_every = compact_every
+        self.warehouse = warehouse
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -117,6 +119,8 @@ class LiveSink:
             decoded.unpersist()
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.compact(batch_id)
+            if self.warehouse is not None:
+                self.publish(self.warehouse)
 
     # Folded views ----------------------------------------------------------
     def _latest_snapshot(self, name: str, schema: T.StructType) -> tuple[DataFrame, int]:
