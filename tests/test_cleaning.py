@@ -89,3 +89,15 @@ def test_scan_window_and_symbols(spark):
     assert [r.seq for r in history.history_scan(df).orderBy("seq").collect()] == [2, 3, 5]
     assert [r.seq for r in history.history_scan(df, ["BBB"]).collect()] == [5]
     assert history.scan_window(dt.date(2026, 8, 31)) == (dt.date(2026, 2, 28), dt.date(2026, 8, 31))
+
+
+def test_extracts_in_any_landing_format(spark, tmp_path):
+    df = raw(spark, [(1, "AAA", "2026-01-05", "1.5", "2", "100"), (2, "BBB", "2026-01-06 00:00:00", "", "nan", "")])
+    for fmt in ("csv", "json", "parquet"):
+        path = str(tmp_path / fmt)
+        df.write.format(fmt).option("header", "true").save(path)
+        back = history.read_extracts(spark, path, fmt)
+        assert back.schema.fieldNames() == df.schema.fieldNames()
+        got = sorted((r.seq, r.ticker, r.date_text, r.open_text) for r in history.history_scan(back).collect())
+        want = (None, "") if fmt == "csv" else ("",)
+        assert got[0] == (1, "AAA", "2026-01-05", "1.5") and got[1][3] in want
