@@ -151,10 +151,13 @@ class LiveSink:
         new snapshot ``upto=<upto>``.
 
         Bars keep their fold keys and quotes keep each ticker's two newest
-        batch quotes by arrival and by event time, so folding the snapshot with later deltas gives the same
-        result as folding every delta. Readers use only the newest snapshot,
-        which is complete before it becomes the newest.
+        batch quotes by arrival and by event time, so folding the snapshot
+        with later deltas gives the same result as folding every delta.
+        Readers use only the newest snapshot, which is complete before it
+        becomes the newest; a batch id older than that snapshot is ignored.
         """
+        if upto < self._latest_snapshot("bar_snapshot", BAR_DELTA)[1]:
+            return
         upto_col = F.lit(upto).cast("bigint")
         bars = self._inputs("bar_snapshot", "bar_deltas", BAR_DELTA).filter(F.col("batch_id") <= upto_col)
         folded = (microbatch.fold_bars(bars, "arrival", keep_keys=True)
