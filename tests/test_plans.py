@@ -26,7 +26,7 @@ def test_no_python_in_plans(spark, sf001, name):
     for marker in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert marker not in text
     # A window without a partition spec would pull every row into one task.
-    windows = [line for line in text.split("\n") if line.strip().startswith(("+- Window ", "Window "))]
+    windows = [line for line in text.split("\n") if "Window [" in line]
     assert all("], [], [" not in line for line in windows)
 
 
