@@ -60,119 +60,146 @@ def _frames(spark: SparkSession, folder: str) -> DataFrame:
 # Daily analytics -----------------------------------------------------------
 
 def daily_returns(spark, folder):
+    """Previous close and percentage return per ticker and day."""
     return analytics.daily_returns(_prices(spark, folder))
 
 
 def moving_averages(spark, folder):
+    """Mean close of the trailing 7 and 30 rows per ticker and day."""
     return analytics.moving_averages(_prices(spark, folder))
 
 
 def volatility(spark, folder):
+    """30-row sample standard deviation of the rounded daily returns."""
     return analytics.volatility(_prices(spark, folder))
 
 
 def daily_metrics(spark, folder):
+    """Returns, both moving averages and volatility in one row per ticker and day."""
     return analytics.daily_metrics(_prices(spark, folder))
 
 
 def latest_metrics(spark, folder):
+    """Each ticker's newest volatility and daily return, NULLs kept."""
     return analytics.latest_metrics(analytics.volatility(_prices(spark, folder)))
 
 
 def period_bounds(spark, folder):
+    """Per ticker: first and last date, mean volume, highest high, lowest low."""
     return analytics.period_bounds(_prices(spark, folder))
 
 
 def first_last_close(spark, folder):
+    """Per ticker: the close on its first and on its last stored date."""
     return analytics.first_last_close(_prices(spark, folder))
 
 
 def summary_enrich(spark, folder):
+    """Period bounds, first and last close and latest metrics per ticker, unrounded."""
     return analytics.summary_enrich(_prices(spark, folder))
 
 
 def ticker_list(spark, folder):
+    """Distinct tickers of the core table in code-point order."""
     return analytics.ticker_list(_prices(spark, folder))
 
 
 def leaderboard(spark, folder, run_ts: dt.datetime | None = None):
+    """Last close, period return, volatility and mean volume, best return first."""
     summary = analytics.ticker_summary(_prices(spark, folder), run_ts or cleaning.utc_now())
     return serving.leaderboard(summary)
 
 
 def candle_series(spark, folder, ticker: str = DEFAULT_TICKER):
+    """One ticker's daily candles, oldest first."""
     return serving.candle_series(_prices(spark, folder), ticker)
 
 
 def moving_average_series(spark, folder, ticker: str = DEFAULT_TICKER):
+    """One ticker's close and moving averages, oldest first."""
     return serving.moving_average_series(_prices(spark, folder), ticker)
 
 
 def return_series(spark, folder, ticker: str = DEFAULT_TICKER):
+    """One ticker's daily returns, oldest first, with the leading NULL."""
     return serving.return_series(_prices(spark, folder), ticker)
 
 
 # Watch lists ---------------------------------------------------------------
 
 def symbol_universe(spark, folder):
+    """Distinct normalised symbols over all watch lists."""
     prepare(spark)
     return universe.symbol_universe(tables.watchlists(spark, folder))
 
 
 def watchlist_history(spark, folder):
+    """Stored bars of every symbol on any watch list."""
     return universe.watchlist_history(_prices(spark, folder), tables.watchlists(spark, folder))
 
 
 def watchlist_leaderboard(spark, folder, run_ts: dt.datetime | None = None):
+    """Per watch list, its symbols' summary rows, best return first."""
     summary = analytics.ticker_summary(_prices(spark, folder), run_ts or cleaning.utc_now())
     return universe.watchlist_leaderboard(summary, tables.watchlists(spark, folder))
 
 
 def watchlist_quote_filter(spark, folder):
+    """Valid ticks of watch-listed symbols, duplicates kept."""
     return universe.watchlist_quote_filter(_ticks(spark, folder), tables.watchlists(spark, folder))
 
 
 # Landed history ------------------------------------------------------------
 
 def history_scan(spark, folder, symbols=None, as_of: dt.date = history.DEFAULT_AS_OF):
+    """Landed rows of the symbols and look-back window, still as text."""
     return history.history_scan(_raw(spark, folder), symbols, as_of)
 
 
 def history_unpivot(spark, folder, tickers=None):
+    """The wide download as one row per ticker and date."""
     prepare(spark)
     return history.history_unpivot(tables.wide_history(spark, folder), tickers or HOT_SYMBOLS)
 
 
 def history_union(spark, folder, tickers=None):
+    """Landed extracts plus the unpivoted download, aligned by column name."""
     unpivoted = history_unpivot(spark, folder, tickers)
     return history.history_union(_raw(spark, folder), unpivoted)
 
 
 def history_conform(spark, folder):
+    """Landed rows with warehouse column names, still as text."""
     return cleaning.history_conform(_raw(spark, folder))
 
 
 def history_cast(spark, folder):
+    """Conformed rows with types; bad numbers become NULL."""
     return cleaning.history_cast(cleaning.history_conform(_raw(spark, folder)))
 
 
 def history_require_close(spark, folder):
+    """Typed rows that have a close."""
     return cleaning.history_require_close(history_cast(spark, folder))
 
 
 def history_dedupe(spark, folder):
+    """The last delivered row per ticker and day."""
     return cleaning.history_dedupe(history_require_close(spark, folder))
 
 
 def history_stamp(spark, folder, run_ts: dt.datetime | None = None):
+    """Deduplicated rows stamped with the run's ingestion time."""
     return cleaning.history_stamp(history_dedupe(spark, folder), run_ts or cleaning.utc_now())
 
 
 def history_clean(spark, folder, run_ts: dt.datetime | None = None):
+    """All landed history cleaned, one row per ticker and day."""
     return cleaning.history_clean(_raw(spark, folder), run_ts or cleaning.utc_now())
 
 
 def nonempty_guard(spark, folder, as_of: dt.date = history.DEFAULT_AS_OF):
+    """The cleaned row count of the look-back window; fails when it is zero."""
     batch = cleaning.history_clean(history.history_scan(_raw(spark, folder), None, as_of),
                                    cleaning.utc_now())
     n = cleaning.nonempty_guard(batch)
@@ -182,66 +209,82 @@ def nonempty_guard(spark, folder, as_of: dt.date = history.DEFAULT_AS_OF):
 # Live feed -------------------------------------------------------------------
 
 def quote_decode(spark, folder):
+    """Every message decoded with the quote schema."""
     return ticks.quote_decode(_messages(spark, folder))
 
 
 def quote_rejects(spark, folder):
+    """Messages that cannot become ticks, with the first rule they fail."""
     return ticks.quote_rejects(_messages(spark, folder))
 
 
 def quote_event_time(spark, folder):
+    """Valid ticks with their event time and minute."""
     return ticks.quote_event_time(_ticks(spark, folder)).drop("timestamp")
 
 
 def ohlc_1min(spark, folder):
+    """One-minute bars of the whole feed as one batch."""
     return ticks.ohlc_1min(_ticks(spark, folder))
 
 
 def latest_quotes(spark, folder):
+    """Each ticker's last tick of the whole feed."""
     return ticks.latest_quotes(_ticks(spark, folder))
 
 
 def quote_change(spark, folder):
+    """Per 5 s batch and ticker: last price, the stored price before it, the change."""
     return microbatch.quote_change(_batched_ticks(spark, folder))
 
 
 def ohlc_merge(spark, folder):
+    """Bars after folding the 5 s batches in arrival order."""
     return microbatch.ohlc_merge(_batched_ticks(spark, folder))
 
 
 def late_ticks(spark, folder):
+    """Bars after folding the 5 s batches by event time."""
     return microbatch.late_ticks(_batched_ticks(spark, folder))
 
 
 def live_quotes_upsert(spark, folder):
+    """The latest-quote table after folding the 5 s batches."""
     return microbatch.live_quotes_upsert(_batched_ticks(spark, folder))
 
 
 def live_board(spark, folder):
+    """Every ticker's latest price and change, by ticker."""
     return serving.live_board(live_quotes_upsert(spark, folder))
 
 
 def intraday_tail(spark, folder, ticker: str = DEFAULT_TICKER):
+    """One ticker's newest 60 bars, oldest first."""
     return serving.intraday_tail(ohlc_merge(spark, folder), ticker)
 
 
 def intraday_tails(spark, folder):
+    """Every ticker's newest 60 bars, oldest first."""
     return serving.intraday_tails(ohlc_merge(spark, folder))
 
 
 def trade_explode(spark, folder):
+    """One raw trade per element of each captured trade frame."""
     return trades.trade_explode(_frames(spark, folder))
 
 
 def quote_normalize(spark, folder):
+    """Trades as quote values: price to 4 places, whole volume."""
     return trades.quote_normalize(trades.trade_explode(_frames(spark, folder)))
 
 
 def quote_publish(spark, folder):
+    """Trades as keyed quote messages."""
     return trades.quote_publish(quote_normalize(spark, folder))
 
 
 def trade_frames_ohlc(spark, folder):
+    """One-minute bars straight from captured frames."""
     return trades.trade_frames_ohlc(_frames(spark, folder))
 
 
@@ -258,28 +301,33 @@ def _warehouse(spark: SparkSession, folder: str, seed_core: bool = True):
 
 
 def staging_replace(spark, folder, as_of: dt.date = history.DEFAULT_AS_OF, run_ts=None):
+    """The staging table after replacing it with the cleaned window."""
     wh = _warehouse(spark, folder, seed_core=False)
     return daily.staging_job(wh, _raw(spark, folder), run_ts or cleaning.utc_now(), as_of)
 
 
 def prices_upsert(spark, folder, as_of: dt.date = history.DEFAULT_AS_OF, run_ts=None):
+    """The core table after upserting the cleaned window."""
     wh = _warehouse(spark, folder)
     daily.upsert_job(wh, _raw(spark, folder), run_ts or cleaning.utc_now(), as_of)
     return wh.core()
 
 
 def history_backfill(spark, folder, run_ts=None):
+    """The core table after merging every landed extract."""
     wh = _warehouse(spark, folder)
     daily.history_backfill(wh, _raw(spark, folder), run_ts or cleaning.utc_now())
     return wh.core()
 
 
 def daily_batch_job(spark, folder, as_of: dt.date = history.DEFAULT_AS_OF, run_ts=None):
+    """The summary after a full daily run: scan, clean, stage, upsert, publish."""
     wh = _warehouse(spark, folder)
     return daily.daily_batch_job(wh, _raw(spark, folder), run_ts or cleaning.utc_now(), as_of).summary
 
 
 def wide_ingest_job(spark, folder, tickers=None, run_ts=None):
+    """The core table after upserting the wide download."""
     wh = _warehouse(spark, folder)
     daily.wide_ingest_job(wh, tables.wide_history(spark, folder), tickers or HOT_SYMBOLS,
                           run_ts or cleaning.utc_now())
@@ -287,6 +335,7 @@ def wide_ingest_job(spark, folder, tickers=None, run_ts=None):
 
 
 def analytics_publish(spark, folder, run_ts=None):
+    """The published analytics views and summary table with their row counts."""
     wh = _warehouse(spark, folder)
     return wh.publish_analytics(run_ts or cleaning.utc_now())
 
@@ -302,11 +351,13 @@ def ticker_summary(spark, folder, run_ts=None):
 
 
 def table_read(spark, folder):
+    """The core table read back by name."""
     wh = _warehouse(spark, folder)
     return read_table(spark, wh.core_table, schemas.STOCK_PRICES)
 
 
 def database_io(spark, folder):
+    """The core table after a JDBC round trip with range-split reads."""
     prices = _prices(spark, folder)
     return jdbc.round_trip(prices, jdbc.embedded_derby_url(), "STOCK_PRICES", "trade_date",
                            driver=jdbc.DERBY_DRIVER)
@@ -348,6 +399,7 @@ def live_quotes_stream(spark, folder):
 
 
 def quote_source(spark, folder):
+    """Every broker message delivered once by a stream."""
     prepare(spark)
     sink, checkpoint = _stream_dirs(spark, "quote-source")
     stream = sources.quote_file_stream(spark, folder, glob="quote_messages.parquet")
@@ -356,6 +408,7 @@ def quote_source(spark, folder):
 
 
 def trade_feed_job(spark, folder):
+    """The producer stream's topic: one keyed message per trade."""
     prepare(spark)
     sink, checkpoint = _stream_dirs(spark, "trade-feed")
     stream = sources.frame_file_stream(spark, folder, glob="trade_frames.parquet")
@@ -364,6 +417,7 @@ def trade_feed_job(spark, folder):
 
 
 def ohlc_1min_watermarked(spark, folder):
+    """Bars from a native streaming aggregate with a 10-minute watermark."""
     prepare(spark)
     sink, checkpoint = _stream_dirs(spark, "watermarked")
     stream = sources.quote_file_stream(spark, folder, glob="quote_messages.parquet")
