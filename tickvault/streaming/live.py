@@ -84,6 +84,34 @@ class LiveSink:
                 fs.mkdirs(path)
         return self
 
+    def bind(self, checkpoint: str) -> "LiveSink":
+        """Tie the sink to one stream checkpoint.
+
+        Batch ids restart with a new checkpoint, so deltas of two checkpoints
+        would be folded as if they were one feed. The first start records its
+        checkpoint in the sink; a later start with another one is refused.
+        """
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        marker = jvm.org.apache.hadoop.fs.Path(self.path("_checkpoint"))
+        fs = marker.getFileSystem(conf)
+        wanted = checkpoint.rstrip("/")
+        if fs.exists(marker):
+            stream = fs.open(marker)
+            try:
+                recorded = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            finally:
+                stream.close()
+            if recorded != wanted:
+                raise ValueError(f"sink {self.root} belongs to checkpoint {recorded}, not {wanted}")
+            return self
+        out = fs.create(marker, False)
+        try:
+            out.write(bytearray(wanted.encode("utf-8")))
+        finally:
+            out.close()
+        return self
+
     def _read(self, name: str, schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name))
 
@@ -189,10 +217,11 @@ def start_live_job(messages: DataFrame, sink: LiveSink, checkpoint: str,
                    trigger: str | None = "5 seconds", available_now: bool = False) -> StreamingQuery:
     """Start the live job on a stream of quote messages.
 
-    The sink folders are created first; the checkpoint lets a restarted
-    query resume after the last committed epoch.
+    The sink folders are created first and the sink is tied to
+    ``checkpoint``, which lets a restarted query resume after the last
+    committed epoch.
     """
-    sink.create()
+    sink.create().bind(checkpoint)
     writer = messages.writeStream.foreachBatch(sink.write_batch).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
