@@ -68,3 +68,19 @@ def test_symbol_normalisation(spark):
     assert sorted(r.ticker for r in universe.symbol_universe(lists).collect()) == ["AAA", "BBB", "CCC"]
     assert sorted(tuple(r) for r in universe.list_symbols(lists).collect()) == [
         (1, "AAA"), (1, "BBB"), (3, "AAA"), (3, "CCC")]
+
+
+def test_published_values_hold_exactly_the_quote_fields(spark, sf001):
+    import json
+
+    from tickvault import catalog
+
+    rows = catalog.quote_publish(spark, sf001).collect()
+    # Repeated frame rows publish their trades again, so counts match row for row.
+    assert len(rows) == catalog.quote_normalize(spark, sf001).count() > 0
+    for r in rows:
+        obj = json.loads(bytes(r.value).decode("utf-8"))
+        assert set(obj) == {"ticker", "price", "volume", "ts"}
+        assert (r.key is None) == (obj["ticker"] in (None, ""))
+        if r.key is not None:
+            assert bytes(r.key).decode("utf-8") == obj["ticker"]
