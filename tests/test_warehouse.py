@@ -93,3 +93,13 @@ def test_backfill_equals_extracts_in_landing_order(spark, wh, sf001):
 def test_table_read_missing_is_typed_empty(spark, wh):
     missing = table_read(spark, f"{wh.db('core')}.no_such_table", schemas.STOCK_PRICES)
     assert missing.count() == 0 and missing.schema == schemas.STOCK_PRICES
+
+
+def test_upsert_keeps_other_years_even_if_session_was_static(spark, wh):
+    wh.load_core(prices(spark, [("AAA", D(2019, 3, 1), 1.0, 1), ("AAA", D(2024, 1, 2), 10.0, 100)], OLD))
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    try:
+        wh.prices_upsert(prices(spark, [("AAA", D(2024, 1, 3), 12.0, 5)], NEW))
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    assert [r[1] for r in core_rows(wh)] == [D(2019, 3, 1), D(2024, 1, 2), D(2024, 1, 3)]

@@ -132,8 +132,14 @@ class Warehouse:
     def _with_year(self, df: DataFrame) -> DataFrame:
         return df.select(*schemas.PRICE_COLUMNS).withColumn(YEAR, F.year("trade_date"))
 
+    def _dynamic_overwrite(self) -> None:
+        # An overwrite of core must replace only the years it writes; in
+        # static mode it would drop every other year.
+        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+
     def _write_core(self, df: DataFrame) -> None:
         """Overwrite the years present in ``df``, sorted by ticker and date."""
+        self._dynamic_overwrite()
         ordered = (self._with_year(df) if YEAR not in df.columns else df)
         ordered = _cluster(ordered)
         cols = [*schemas.PRICE_COLUMNS, YEAR]
@@ -174,6 +180,7 @@ class Warehouse:
         """Swap the merged years into core. Safe to repeat with the same
         scratch folder if an earlier attempt failed."""
         merged = self.spark.read.parquet(scratch)
+        self._dynamic_overwrite()
         merged.select(*schemas.PRICE_COLUMNS, YEAR).write.mode("overwrite").insertInto(self.core_table)
         _hadoop_delete(self.spark, scratch)
 
