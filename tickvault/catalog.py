@@ -19,7 +19,7 @@ from tickvault.operators import analytics, cleaning, microbatch, serving, ticks,
 from tickvault.plans import daily
 from tickvault.plans.warehouse import Warehouse
 from tickvault.plans.warehouse import table_read as read_table
-from tickvault.session import prepare, run_dir
+from tickvault.session import materialize, prepare, run_dir
 from tickvault.sources import history, jdbc, tables
 from tickvault.streaming import feed, live, sources
 
@@ -235,7 +235,8 @@ def latest_quotes(spark, folder):
 
 def quote_change(spark, folder):
     """Per 5 s batch and ticker: last price, the stored price before it, the change."""
-    return microbatch.quote_change(_batched_ticks(spark, folder))
+    quotes = materialize(microbatch.batch_quotes(_batched_ticks(spark, folder)), "batch-quotes")
+    return microbatch.quote_changes(quotes)
 
 
 def ohlc_merge(spark, folder):

@@ -96,3 +96,14 @@ def spread(df, *keys: str, min_partitions: int | None = None):
     if df.rdd.getNumPartitions() >= want:
         return df
     return df.repartition(want, *keys) if keys else df.repartition(want)
+
+
+def materialize(df, label: str):
+    """Write ``df`` under a new folder of the shared folder and read it back.
+
+    Cuts the lineage of an intermediate that a plan reads more than once, so
+    it is computed once; the written copy survives the loss of executors.
+    """
+    path = run_dir(df.sparkSession, label)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
