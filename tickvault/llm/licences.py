@@ -14,27 +14,44 @@ from pyspark.sql import functions as F
 
 from tickvault.llm.licence_texts import LICENCES
 
-#: Spellings that mean the same in a licence, after lower-casing: from, to.
+#: What makes no difference between two copies: white space, punctuation and typographic signs.
+SIGNS = " \t\n\r\f\v\u00a0!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~“”„‘’‚«»‹›–—‑…•·©®™"
+#: Spellings that mean the same in a licence, as lower-case letters without signs: from, to.
 EQUIVALENT = (
-    ("licence", "license"), ("sub-license", "sublicense"), ("non-infringement", "noninfringement"),
-    ("copyright owner", "copyright holder"), ("organisation", "organization"), ("authoris", "authoriz"),
-    ("favour", "favor"), ("behaviour", "behavior"), ("honour", "honor"), ("fulfil ", "fulfill "),
-    ("merchantibility", "merchantability"), ("per cent", "percent"), ("whilst", "while"), ("https:", "http:"),
+    ("licence", "license"), ("copyrightowner", "copyrightholder"), ("organisation", "organization"),
+    ("authoris", "authoriz"), ("favour", "favor"), ("behaviour", "behavior"), ("honour", "honor"),
+    ("merchantibility", "merchantability"), ("whilst", "while"), ("https", "http"),
 )
+#: Marks of a copyright line. One with a year or an owner is no part of the licence; a sentence about copyright is.
+COPYRIGHT = ("copyright", "(c)", "©", "all rights reserved")
+COPYRIGHT_LINE = (r"(?im)^[^\n\p{L}©(]*+(?:copyright[ \t]*+(?:\(c\)|©|\d)|\(c\)|©|all rights reserved)[^\n]*+$")
+#: Characters at the start of a text, and letters of their canonical form, that are compared before whole texts are.
+HEAD, HEAD_LETTERS = 64, 12
+
+
+def without_copyright(text: Column) -> Column:
+    """A text without its copyright lines and without signs at its start."""
+    lower = F.lower(text)
+    marked = reduce(Column.__or__, (F.contains(lower, F.lit(mark)) for mark in COPYRIGHT))
+    return F.ltrim(F.when(marked, F.regexp_replace(text, COPYRIGHT_LINE, "")).otherwise(text), F.lit(SIGNS))
 
 
 def canonical(text: Column) -> Column:
-    """A text without its copyright lines, in lower case, one spelling, and words only."""
-    # A copyright line names a year or an owner; a sentence about copyright is part of the licence.
-    plain = F.regexp_replace(F.lower(text), r"(?m)^[^\n\p{L}©(]*+(?:copyright[ \t]*+(?:\(c\)|©|\d)|\(c\)|©|all rights reserved)[^\n]*+$", "")
-    levelled = reduce(lambda column, pair: F.replace(column, F.lit(pair[0]), F.lit(pair[1])), EQUIVALENT, plain)
-    return F.trim(F.regexp_replace(levelled, r"[^\p{L}\p{N}]++", " "))
+    """A text in lower case and one spelling, letters and digits only."""
+    letters = F.translate(F.lower(text), SIGNS, "")
+    return reduce(lambda column, pair: F.replace(column, F.lit(pair[0]), F.lit(pair[1])), EQUIVALENT, letters)
+
+
+def head(text: Column) -> Column:
+    """The first letters of a text's canonical form; equal texts have equal ones."""
+    return canonical(text.substr(1, HEAD)).substr(1, HEAD_LETTERS)
 
 
 def licence_digests(known: DataFrame) -> DataFrame:
-    """``(digest, licence)`` of ``known(licence, text)``; of licences with one canonical form the first by name."""
-    return (known.select("licence", canonical(F.col("text")).alias("plain")).filter("plain != ''")
-            .groupBy(F.md5("plain").alias("digest")).agg(F.min("licence").alias("licence")))
+    """``(digest, head, licence)`` of ``known(licence, text)``; of licences with one canonical form the first by name."""
+    return (known.select("licence", without_copyright(F.col("text")).alias("plain"))
+            .select("licence", canonical(F.col("plain")).alias("letters"), head(F.col("plain")).alias("head"))
+            .filter("letters != ''").groupBy(F.md5("letters").alias("digest"), "head").agg(F.min("licence").alias("licence")))
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
@@ -54,5 +71,9 @@ def find_licences(documents: DataFrame, known: DataFrame) -> DataFrame:
     single = F.transform(lines, lambda line, at: F.struct((at + 1).alias("line"), line.alias("unit")))
     units = documents.filter(F.col("text").isNotNull()).select(
         F.col("doc_id").cast("long"), F.inline(F.concat(entire, F.when(F.size(lines) > 1, single).otherwise(F.slice(entire, 1, 0)))))
-    return (units.select("doc_id", "line", F.md5(canonical(F.col("unit"))).alias("digest"))
-            .join(licence_digests(known), "digest").select("doc_id", "licence", "line"))
+    digests = licence_digests(known)
+    # Few texts begin as a licence does, and only those are levelled out and hashed as a whole.
+    likely = (units.select("doc_id", "line", without_copyright(F.col("unit")).alias("plain"))
+              .withColumn("head", head(F.col("plain"))).join(digests.select("head").distinct(), "head", "left_semi"))
+    return (likely.select("doc_id", "line", F.md5(canonical(F.col("plain"))).alias("digest"))
+            .join(digests, "digest").select("doc_id", "licence", "line"))

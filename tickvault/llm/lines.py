@@ -28,30 +28,44 @@ AGREEMENT = 0.7
 SEEDS = 2
 #: Of the texts with a template, the share that must have sketches of their own.
 OWN_SKETCHES = 0.3
+#: Letters of the words that sketches look at.
+SKETCHED_LETTERS = 7
+#: Leaves, of one number each, that every task may hold; with more, lines are shuffled to them.
+BROADCAST_LEAVES = 1_000_000
 
 
-def _words(line: Column) -> Column:
-    """Words of a line, every word with a digit as a variable field."""
-    return F.split(F.regexp_replace(F.trim(F.regexp_replace(line, r"\s+", " ")), r"(?<!\S)[^\s\d]*+\d\S*+", "<*>"), " ")
+def _masked(line: Column) -> Column:
+    """A line with every word that has a digit as a variable field."""
+    plain = F.trim(line)
+    return F.when(plain.rlike("[0-9]"), F.regexp_replace(plain, r"(?<!\S)[^\s\d]*+\d\S*+", "<*>")).otherwise(plain)
 
 
-def _least_pair(line: Column) -> Column:
-    """The least hash of two neighbouring words of a line: a MinHash of one value."""
-    words = F.split(F.concat(F.trim(line), F.lit(" .")), r"\s+")
-    return F.array_min(F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words) - 1),
-                                  lambda a, b: F.xxhash64(a, b)))
+def _placed(line: Column) -> dict[str, Column]:
+    """A masked line's own number, and that of its leaf: its count of words and its leading words."""
+    words = F.length(line) - F.length(F.replace(line, F.lit(" ")))
+    return {"line_id": F.xxhash64(line), "leaf": F.xxhash64(words, F.substring_index(line, " ", DEPTH))}
 
 
-def _lines(documents: DataFrame) -> DataFrame:
-    """Each text's lines with their place in the tree and a sketch of the text's other lines."""
+def _least_word(line: Column) -> Column:
+    """The least hash of a line's long words; short ones are common to most texts."""
+    return F.array_min(F.transform(F.split(line, " "), lambda word: F.when(F.length(word) >= SKETCHED_LETTERS, F.xxhash64(word))))
+
+
+def _index(documents: DataFrame) -> DataFrame:
+    """Where each text has which line, with a sketch of the text's other lines.
+
+    The sketch is a MinHash of one value over long words: the least hash in all
+    lines but those with the same least one.
+    """
     texts = documents.filter(F.col("text").isNotNull()).select(
         F.xxhash64("text").alias("text_id"), F.length("text").alias("length"), F.split("text", "\n").alias("lines")
-    ).withColumn("pairs", F.transform("lines", _least_pair)).withColumn("least", F.sort_array(F.array_distinct("pairs")))
-    others = F.when(F.col("line.pairs") == F.get("least", F.lit(0)), F.get("least", F.lit(1))).otherwise(F.get("least", F.lit(0)))
-    return (texts.select("text_id", "length", "least", F.posexplode(F.arrays_zip("lines", "pairs")).alias("at", "line"))
-            .filter(F.col("line.lines").rlike(r"\S"))
-            .select("text_id", "length", F.coalesce(others, F.lit(0)).alias("sketch"), "at", _words(F.col("line.lines")).alias("words"))
-            .withColumns({"line_id": F.xxhash64("words"), "leaf": F.xxhash64(F.size("words"), F.slice("words", 1, DEPTH))}))
+    ).withColumn("least", F.transform("lines", _least_word))
+    ranked = F.sort_array(F.array_compact(F.array_distinct("least")))
+    texts = texts.select("text_id", "length", "lines", "least", F.get(ranked, F.lit(0)).alias("first"), F.get(ranked, F.lit(1)).alias("second"))
+    others = F.when(F.col("line.least") == F.col("first"), F.col("second")).otherwise(F.col("first"))
+    return (texts.select("text_id", "length", "first", "second", F.posexplode(F.arrays_zip("lines", "least")).alias("at", "line"))
+            .select("text_id", "length", F.coalesce(others, F.lit(0)).alias("sketch"), "at", _masked(F.col("line.lines")).alias("masked"))
+            .filter("masked != ''").withColumns(_placed(F.col("masked"))).drop("masked").distinct())
 
 
 def _recurring(counts: DataFrame, key: str) -> DataFrame:
@@ -63,10 +77,12 @@ def _recurring(counts: DataFrame, key: str) -> DataFrame:
             .select(key))
 
 
-def _templates(lines: DataFrame, leaves: DataFrame) -> DataFrame:
+def _templates(documents: DataFrame, leaves: DataFrame) -> DataFrame:
     """``(line_id, template)`` for the lines of ``leaves``; a template is named by the line that seeds it."""
-    rest = materialize(lines.join(leaves, "leaf").groupBy("leaf", "line_id")
-                       .agg(F.count(F.lit(1)).alias("times"), F.first("words").alias("words")), "lines")
+    lines = (documents.select(F.explode(F.split("text", "\n")).alias("line")).select(_masked(F.col("line")).alias("masked"))
+             .withColumns(_placed(F.col("masked"))))
+    rest = materialize(lines.join(leaves, "leaf").groupBy("leaf", "line_id", "masked").agg(F.count(F.lit(1)).alias("times"))
+                       .select("leaf", "line_id", "times", F.split("masked", " ").alias("words")), "lines")
     found = None
     for _ in range(SEEDS):
         seeds = rest.groupBy("leaf").agg(F.max_by(F.struct("line_id", "words"), F.struct("times", "line_id")).alias("seed"))
@@ -85,11 +101,13 @@ def drop_recurring_lines(documents: DataFrame) -> DataFrame:
     becomes empty, a NULL text stays NULL. Lines without words stay. Rows with
     the same text get the same result. A column ``lines_dropped`` is replaced.
     """
-    lines = _lines(documents)
-    index = materialize(lines.select("text_id", "length", "sketch", "at", "line_id", "leaf").distinct(), "lines")
+    index = materialize(_index(documents), "lines")
     # A template lies within one leaf, so only leaves that many documents reach can hold a recurring one.
     crowded = index.groupBy("leaf", "sketch").agg(F.lit(1)).groupBy("leaf").count().filter(F.col("count") >= MIN_DOCUMENTS)
-    templates = materialize(_templates(lines, crowded.select("leaf")), "lines")
+    crowded = materialize(crowded.select("leaf"), "lines")
+    if crowded.count() <= BROADCAST_LEAVES:
+        crowded = F.broadcast(crowded)
+    templates = materialize(_templates(documents, crowded), "lines")
     boilerplate = templates.join(_recurring(index.join(templates, "line_id"), "template"), "template", "left_semi")
     gone = (index.join(boilerplate.select("line_id"), "line_id", "left_semi")
             .groupBy("text_id", "length").agg(F.sort_array(F.collect_list("at")).alias("gone")))
