@@ -73,7 +73,8 @@ def find_licences(documents: DataFrame, known: DataFrame) -> DataFrame:
         F.col("doc_id").cast("long"), F.inline(F.concat(entire, F.when(F.size(lines) > 1, single).otherwise(F.slice(entire, 1, 0)))))
     digests = licence_digests(known)
     # Few texts begin as a licence does, and only those are levelled out and hashed as a whole.
+    # The digest is never NULL, else Spark would hash every text to drop NULLs before the first join.
     likely = (units.select("doc_id", "line", without_copyright(F.col("unit")).alias("plain"))
               .withColumn("head", head(F.col("plain"))).join(digests.select("head").distinct(), "head", "left_semi"))
-    return (likely.select("doc_id", "line", F.md5(canonical(F.col("plain"))).alias("digest"))
+    return (likely.select("doc_id", "line", F.coalesce(F.md5(canonical(F.col("plain"))), F.lit("")).alias("digest"))
             .join(digests, "digest").select("doc_id", "licence", "line"))
