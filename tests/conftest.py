@@ -5,6 +5,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+# Spark's Python workers import the library from this folder, wherever the tests are started.
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    [os.path.dirname(os.path.dirname(os.path.abspath(__file__))), os.environ.get("PYTHONPATH", "")])
 # Rows collected from Spark carry naive timestamps in the process's zone.
 os.environ["TZ"] = "UTC"
 time.tzset()

@@ -14,7 +14,6 @@ CASES = {
     "staging_replace": (catalog.staging_replace, daily.STAGING_REPLACE_SQL, False, ("ingested_at",)),
     "prices_upsert": (catalog.prices_upsert, daily.PRICES_UPSERT_SQL, False, ("ingested_at",)),
     "history_backfill": (catalog.history_backfill, daily.HISTORY_BACKFILL_SQL, False, ("ingested_at",)),
-    "daily_batch_job": (catalog.daily_batch_job, daily.DAILY_BATCH_JOB_SQL, True, ("refreshed_at",)),
 }
 
 

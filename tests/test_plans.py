@@ -30,14 +30,15 @@ def test_no_python_in_plans(spark, sf001, name):
     assert all("], [], [" not in line for line in windows)
 
 
-def test_daily_windows_split_tickers_by_year(spark, sf001):
+def test_daily_windows_take_one_scan_and_one_shuffle(spark, sf001):
     text = plan(catalog.daily_metrics(spark, sf001))
-    lag = next(line for line in text.split("\n") if "lag(close" in line)
-    assert "windowspecdefinition(ticker#" in lag and ", _seg#" in lag
-    # Full price rows move in one shuffle; the halo side is cut to 30 rows
-    # per ticker and year before its own.
-    assert text.count("Exchange hashpartitioning(ticker#") == 3
-    assert "WindowGroupLimit" in text and "Partial" in text
+    final = text.split("== Initial Plan ==")[-1]
+    assert final.count("Exchange hashpartitioning(ticker#") == 1 and final.count("FileScan parquet") == 1
+
+
+def test_arrival_order_bars_take_one_shuffle_by_minute(spark, sf001):
+    text = plan(catalog.ohlc_merge(spark, sf001)).split("== Initial Plan ==")[-1]
+    assert text.count("Exchange hashpartitioning(ticker#") == 1
 
 
 def test_summary_combines_per_ticker_before_its_shuffle(spark, sf001):

@@ -84,3 +84,30 @@ def test_published_values_hold_exactly_the_quote_fields(spark, sf001):
         assert (r.key is None) == (obj["ticker"] in (None, ""))
         if r.key is not None:
             assert bytes(r.key).decode("utf-8") == obj["ticker"]
+
+
+def test_fields_of_another_type_are_null(spark):
+    # Made-up broker payloads with values of the wrong type, text after the object and a time out of range.
+    df = messages(spark, [
+        '{"ticker": 5, "price": 1.5, "ts": 1}',
+        '{"ticker": true, "price": 1.5, "ts": 1}',
+        '{"ticker": {"a": 1}, "price": 1.5, "ts": 1}',
+        '{"ticker": "AAA", "price": "NaN", "ts": 1}',
+        '{"ticker": "AAA", "price": 1.5, "ts": 1} junk',
+        '{"ticker": "AAA", "price": 1.5, "ts": 1772000000000000000}',
+        '{"ticker": "AAA", "price": 1.5, "ts": 1, "note": "\\"ticker\\": 5"} ',
+        '{"meta": {"ticker": 5}, "ticker": "AAA", "price": 1.5, "ts": 1}',
+    ])
+    got = [(r.reason, r.ticker, r.price) for r in ticks.classify(df).orderBy("offset").collect()]
+    assert [g[0] for g in got] == ["no_ticker", "no_ticker", "no_ticker", "bad_price", "malformed", "no_ts", None, None]
+    assert got[3][2] is None and got[0][1] is None
+    assert ticks.quote_event_time(ticks.valid_ticks(df)).count() == 2
+
+
+def test_prices_are_plain_decimal_numbers(spark):
+    from tickvault.functions.numeric import parse_price
+
+    texts = ["12.5d", "12.5f", "0x1p3", "NaN", "inf", "", None, "-", "1e2", " 12.5 ", ".5", "-3.", "+7"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r.v for r in df.select("i", parse_price("t").alias("v")).orderBy("i").collect()]
+    assert got == [None] * 8 + [100.0, 12.5, 0.5, -3.0, 7.0]

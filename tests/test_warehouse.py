@@ -42,11 +42,17 @@ def test_upsert_replaces_keys_and_keeps_others(spark, wh):
     assert core_rows(wh) == expected
 
 
-def test_failed_apply_can_be_redone(spark, wh):
-    wh.load_core(prices(spark, [("AAA", D(2024, 1, 2), 10.0, 100)], OLD))
-    scratch = wh.stage_merge(prices(spark, [("AAA", D(2024, 1, 2), 11.0, 1)], NEW))
-    wh.apply_merge(scratch)
-    assert [r[2] for r in core_rows(wh)] == [11.0]
+def test_upsert_after_a_crash_in_the_swap_loses_no_row(spark, wh):
+    """A run dies after its swap removed a year; the next one, on a new object, restores it first."""
+    wh.load_core(prices(spark, [("AAA", D(2023, 6, 1), 9.0, 5), ("AAA", D(2024, 1, 2), 10.0, 100)], OLD))
+    wh.stage_merge(prices(spark, [("AAA", D(2024, 1, 3), 11.0, 1)], NEW))
+    spark.sql(f"ALTER TABLE {wh.core_table} DROP PARTITION (trade_year = 2024)")
+    assert [r[2] for r in core_rows(wh)] == [9.0]
+    again = Warehouse(spark, wh.root, prefix=wh.prefix).init()
+    again.prices_upsert(prices(spark, [("BBB", D(2024, 1, 4), 7.0, 2)], NEW))
+    assert [r[:3] for r in core_rows(again)] == [
+        ("AAA", D(2023, 6, 1), 9.0), ("AAA", D(2024, 1, 2), 10.0), ("AAA", D(2024, 1, 3), 11.0), ("BBB", D(2024, 1, 4), 7.0)]
+    assert again.finish_merges() == 0
 
 
 def test_daily_job_is_rerunnable(spark, wh, sf001):

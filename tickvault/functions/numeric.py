@@ -33,10 +33,14 @@ def safe_pct_change(new, old, digits: int = 3) -> Column:
     return F.when(_col(old) == 0, F.lit(0.0)).otherwise(rnd(pct_change(new, old), digits))
 
 
+#: A decimal number, with an exponent or without. A cast alone also takes type suffixes and hexadecimals.
+PLAIN_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def parse_price(text) -> Column:
-    """The finite number a text spells, else NULL (empty, junk, NaN, inf)."""
+    """The finite decimal number a text spells, else NULL (empty, junk, NaN, inf)."""
     v = _col(text).try_cast("double")
-    return F.when(~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))), v)
+    return F.when(_col(text).rlike(PLAIN_NUMBER) & (F.abs(v) < F.lit(float("inf"))), v)
 
 
 def parse_volume(text) -> Column:

@@ -23,6 +23,8 @@ from tickvault import schemas
 from tickvault.functions import epoch_ms_to_ts, minute_of
 
 TICK_ORDER = ("ts", "partition", "offset")
+#: Milliseconds that a timestamp's microseconds can hold.
+MAX_TS = (2**63 - 1) // 1000
 _PAYLOAD_WITH_CORRUPT = T.StructType(schemas.QUOTE_PAYLOAD.fields + [T.StructField("_corrupt", T.StringType())])
 
 
@@ -48,8 +50,17 @@ def decode_fields(messages: DataFrame) -> DataFrame:
     clean = F.col("_q._corrupt").isNull() & F.greatest(*[F.col(f"_q.{n}").isNotNull() for n in names])
     is_object = F.when(clean, F.lit(True)).otherwise(
         F.coalesce(F.from_json(text, "map<string,string>").isNotNull(), F.lit(False)))
+    # The parser stops after the first object; whatever else follows makes the message malformed.
+    is_object = is_object & F.rtrim(F.translate(text, "\t\r\n", "   ")).endswith("}")
     out = out.select("*", F.inline(F.array(F.struct(is_object.alias("is_object")))))
-    fields = [F.when(F.col("is_object"), F.col(f"_q.{n}")).alias(n) for n in names]
+    # The typed parse turns other values into text and the strings "NaN" and "Infinity" into numbers. Where a
+    # field's value begins like another type, its type is looked up; a NaN token fails that parse, and is a number.
+    kind = lambda name: F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{name}", "variant"))
+    odd = {"ticker": text.rlike(r'"ticker"\s*+:\s*+[^"\s]') & (F.coalesce(kind("ticker"), F.lit("")) != "STRING"),
+           "price": text.rlike(r'"price"\s*+:\s*+"') & (F.coalesce(kind("price"), F.lit("STRING")) == "STRING"),
+           "ts": F.abs(F.col("_q.ts")) > MAX_TS}
+    fields = [F.when(F.col("is_object") & ~F.coalesce(odd.get(n, F.lit(False)), F.lit(False)), F.col(f"_q.{n}")).alias(n)
+              for n in names]
     return out.select(*messages.columns, "is_object", *fields)
 
 

@@ -55,20 +55,13 @@ SYMBOL_UNIVERSE_SQL = f"SELECT DISTINCT ticker FROM ({LIST_SYMBOLS_SQL})"
 WATCHLIST_HISTORY_SQL = f"SELECT * FROM stock_prices WHERE ticker IN ({SYMBOL_UNIVERSE_SQL})"
 
 
-def _watchlist_sql():
-    from tickvault.operators.analytics import TICKER_SUMMARY_SQL
+def _watchlist_quotes_sql():
     from tickvault.operators.ticks import TICKS_SQL
 
-    board = f"""
-SELECT m.list_id, m.ticker, s.last_close, s.period_return_pct, s.volatility_30d, s.avg_volume
-FROM ({LIST_SYMBOLS_SQL}) m JOIN ({TICKER_SUMMARY_SQL}) s USING (ticker)
-ORDER BY m.list_id, s.period_return_pct DESC NULLS FIRST, m.ticker
-"""
-    quotes = f"""
+    return f"""
 SELECT "partition", "offset", ticker, price, volume, ts FROM ({TICKS_SQL})
 WHERE ticker IN ({SYMBOL_UNIVERSE_SQL})
 """
-    return board, quotes
 
 
-WATCHLIST_LEADERBOARD_SQL, WATCHLIST_QUOTE_FILTER_SQL = _watchlist_sql()
+WATCHLIST_QUOTE_FILTER_SQL = _watchlist_quotes_sql()

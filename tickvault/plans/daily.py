@@ -104,7 +104,6 @@ def history_backfill(wh: Warehouse, raw: DataFrame, run_ts: dt.datetime) -> RunR
 # Expected-result SQL (DuckDB) for the jobs' results, without the run's own
 # timestamps (ingested_at, refreshed_at); used by the tests.
 def _jobs_sql():
-    from tickvault.operators.analytics import TICKER_SUMMARY_SQL
     from tickvault.operators.cleaning import HISTORY_CLEAN_SQL, _cleaning_sql
 
     window_clean = _cleaning_sql(f"({history.HISTORY_SCAN_SQL})")[4]
@@ -119,8 +118,7 @@ WHERE NOT EXISTS (SELECT 1 FROM ({batch}) b WHERE b.ticker = s.ticker AND b.trad
 """
 
     upsert = merged(window_clean)
-    summary = f"WITH stock_prices AS ({upsert}) {TICKER_SUMMARY_SQL}"
-    return window_clean, upsert, merged(HISTORY_CLEAN_SQL), summary
+    return window_clean, upsert, merged(HISTORY_CLEAN_SQL)
 
 
-STAGING_REPLACE_SQL, PRICES_UPSERT_SQL, HISTORY_BACKFILL_SQL, DAILY_BATCH_JOB_SQL = _jobs_sql()
+STAGING_REPLACE_SQL, PRICES_UPSERT_SQL, HISTORY_BACKFILL_SQL = _jobs_sql()

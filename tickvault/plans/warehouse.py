@@ -69,6 +69,16 @@ def _cluster(df: DataFrame) -> DataFrame:
     return df.hint("rebalance", YEAR).sortWithinPartitions(YEAR, "ticker", "trade_date")
 
 
+#: Marks a merge whose years are all in core.
+APPLIED = "_APPLIED"
+
+
+def _hadoop_files(spark: SparkSession, path: str):
+    """The cluster's file system for a path, and the path in its terms."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
 def _hadoop_delete(spark: SparkSession, path: str) -> None:
     """Delete a folder this job created, through the cluster's file system."""
     jvm = spark.sparkContext._jvm
@@ -86,6 +96,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         self.spark = prepare(spark)
         self.root = root.rstrip("/")
+        self._own_merges: set[str] = set()
         self.prefix = prefix
 
     # Names ---------------------------------------------------------------
@@ -174,15 +185,40 @@ class Warehouse:
         merged = kept.select(*schemas.PRICE_COLUMNS, YEAR).unionByName(staged)
         scratch = f"{self.root}/_merge/{uuid.uuid4().hex}"
         _cluster(merged).write.partitionBy(YEAR).parquet(scratch)
+        self._own_merges.add(scratch)
         return scratch
 
     def apply_merge(self, scratch: str) -> None:
-        """Swap the merged years into core. Safe to repeat with the same
-        scratch folder if an earlier attempt failed."""
+        """Swap the merged years into core, then mark the scratch folder as applied.
+
+        Safe to repeat with the same folder if an earlier attempt failed. Only
+        a folder that this object wrote is deleted afterwards.
+        """
         merged = self.spark.read.parquet(scratch)
         self._dynamic_overwrite()
         merged.select(*schemas.PRICE_COLUMNS, YEAR).write.mode("overwrite").insertInto(self.core_table)
-        _hadoop_delete(self.spark, scratch)
+        files, path = _hadoop_files(self.spark, f"{scratch}/{APPLIED}")
+        files.create(path, True).close()
+        if scratch in self._own_merges:
+            _hadoop_delete(self.spark, scratch)
+            self._own_merges.discard(scratch)
+
+    def finish_merges(self) -> int:
+        """Apply merges that were written in full but never marked as applied; return how many.
+
+        A run that dies while years are being swapped leaves its merge behind,
+        and core may lack a year until the merge is applied again. Partly
+        written merges never reached core and are left alone.
+        """
+        files, path = _hadoop_files(self.spark, f"{self.root}/_merge")
+        if not files.exists(path):
+            return 0
+        child = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        left = [s for s in files.listStatus(path) if files.exists(child(s.getPath(), "_SUCCESS"))
+                and not files.exists(child(s.getPath(), APPLIED))]
+        for status in sorted(left, key=lambda s: s.getModificationTime()):
+            self.apply_merge(status.getPath().toString())
+        return len(left)
 
     def prices_upsert(self, batch: DataFrame, rows: int | None = None) -> int:
         """Upsert a cleaned batch (unique keys, non-NULL close) into core.
@@ -191,6 +227,7 @@ class Warehouse:
         the other, so it is the batch's row count (``rows`` when the caller
         already counted it).
         """
+        self.finish_merges()
         affected = batch.count() if rows is None else rows
         self.apply_merge(self.stage_merge(batch))
         return affected
