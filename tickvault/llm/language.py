@@ -118,7 +118,7 @@ class CrossParser:
             starts.append(base * width * 2)
             costs.append(np.log2(max(2, len(codes))))
             base += len(states)
-        self.table = np.concatenate(tables)
+        self.table = np.concatenate(tables) if tables else np.zeros(0, np.int64)
         self.starts, self.costs = np.array(starts, np.int64), np.array(costs)
 
     def phrases(self, texts: list[str]) -> np.ndarray:

@@ -150,7 +150,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, label: str = "quality")
     by_text = np.array([row.features for row in rows], float).reshape(len(rows), -1)
     by_metadata = model.metadata_features([tuple(row[name] for name in METADATA) for row in rows])
     if len(sizes) < 2:
-        constant = 40.0 if usual > 0.5 else -40.0
+        constant = -40.0 if set(sizes) == {0} else 40.0
         model.text, model.metadata, model.views = np.zeros(10), np.zeros(5), np.array([0.0, 0.0, constant])
         return model
     model.text, model.metadata = co_train(by_text[learn], by_metadata[learn], target[learn], worth[learn])
