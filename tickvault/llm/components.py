@@ -14,10 +14,11 @@ def _to_least(edges: DataFrame, keep_own: bool) -> DataFrame:
     met = edges.join(least, "a")
     if keep_own:
         moved = met.select(F.col("b").alias("a"), F.col("least").alias("b")).union(
-            least.select("a", F.col("least").alias("b")))
+            least.select("a", F.col("least").alias("b"))).distinct()
     else:
+        # Links found twice stay so until the other half of the round, which saves a shuffle.
         moved = met.filter(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("least").alias("b"))
-    return moved.filter(F.col("a") != F.col("b")).distinct()
+    return moved.filter(F.col("a") != F.col("b"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
