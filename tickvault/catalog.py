@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tickvault import schemas
-from tickvault.operators import analytics, cleaning, microbatch, serving, ticks, trades, universe
+from tickvault.operators import analytics, cleaning, microbatch, reports, serving, ticks, trades, universe
 from tickvault.plans import daily
 from tickvault.plans.warehouse import Warehouse
 from tickvault.plans.warehouse import table_read as read_table
@@ -351,10 +351,17 @@ def ticker_summary(spark, folder, run_ts=None):
     return wh.summary()
 
 
-def table_read(spark, folder):
-    """The core table read back by name."""
-    wh = _warehouse(spark, folder)
-    return read_table(spark, wh.core_table, schemas.STOCK_PRICES)
+def table_read(spark, folder, name: str = "stock_prices"):
+    """A published price table read by name; empty, with the same columns, if there is none.
+
+    The folder's price table is published where it lies, without a copy.
+    """
+    prepare(spark)
+    layer = f"published_{uuid.uuid4().hex[:10]}"
+    spark.sql(f"CREATE DATABASE {layer} LOCATION '{run_dir(spark, 'published')}'")
+    spark.catalog.createTable(f"{layer}.stock_prices", path=tables.table_path(folder, "stock_prices"), source="parquet",
+                              schema=schemas.STOCK_PRICES)
+    return read_table(spark, f"{layer}.{name}", schemas.STOCK_PRICES)
 
 
 def database_io(spark, folder):
@@ -364,6 +371,28 @@ def database_io(spark, folder):
                            driver=jdbc.DERBY_DRIVER)
 
 
+# Reports --------------------------------------------------------------------------
+
+def history_coverage(spark, folder):
+    """The market days each ticker lacks after a catch-up load, as ranges to download again."""
+    return reports.history_coverage(history_backfill(spark, folder))
+
+
+def basket_performance(spark, folder):
+    """Every watch list followed as one equally weighted basket."""
+    return reports.basket_performance(tables.watchlists(spark, folder), _prices(spark, folder))
+
+
+def live_day_report(spark, folder):
+    """Each live trading day beside the daily history after a catch-up load."""
+    return reports.live_day_report(ticks.quote_event_time(_ticks(spark, folder)), history_backfill(spark, folder))
+
+
+def feed_health(spark, folder):
+    """The live feed hour by hour: failures, re-sent ticks and delays."""
+    return reports.feed_health(materialize(reports.feed_events(_messages(spark, folder)), "feed-events"))
+
+
 # Streams ------------------------------------------------------------------------
 # Each run streams the folder's table as its source, into sinks and a
 # checkpoint of its own under the shared checkpoint folder.
@@ -423,7 +452,7 @@ def ohlc_1min_watermarked(spark, folder):
     sink, checkpoint = _stream_dirs(spark, "watermarked")
     stream = sources.quote_file_stream(spark, folder, glob="quote_messages.parquet")
     feed.start_watermarked_bars(stream, sink, checkpoint, available_now=True).awaitTermination()
-    return spark.read.parquet(sink)
+    return feed.finished_bars(spark, sink)
 
 
 def live_quotes_event_time(spark, folder):

@@ -109,7 +109,7 @@ def _order(*cols: str) -> Column:
 
 
 def ohlc_bars(ticks: DataFrame, order: tuple[str, ...] = TICK_ORDER,
-              group: tuple[str, ...] = ("ticker", "minute_ts")) -> DataFrame:
+              group: tuple[str | Column, ...] = ("ticker", "minute_ts")) -> DataFrame:
     """Open, high, low, close and tick count per group from ordered ticks.
 
     ``min_by``/``max_by`` over the ordering struct give the first and last

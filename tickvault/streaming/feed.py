@@ -11,12 +11,16 @@ writes to a topic instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickvault.operators import ticks, trades
 
+BAR_VALUES = ("open", "high", "low", "close", "tick_count")
+WRITTEN_BARS = ("ticker string, minute_ts timestamp, open double, high double, low double, close double, tick_count int, "
+                "batch_id bigint")
+
 
 def _start(df: DataFrame, path: str | None, checkpoint: str, fmt: str = "parquet",
            available_now: bool = False, trigger: str | None = None, mode: str = "append",
@@ -60,24 +64,35 @@ def watermarked_bars(messages: DataFrame, delay: str = "10 minutes") -> DataFram
     """One-minute bars as a native streaming aggregate.
 
     Ticks older than the watermark (latest event time minus ``delay``) are
-    dropped, which bounds the state; a bar is emitted once the watermark
-    passes the end of its minute.
+    dropped, which bounds the state.
     """
-    t = ticks.quote_event_time(ticks.valid_ticks(messages))
-    order = F.struct("ts", "partition", "offset")
-    return (t.withWatermark("event_time", delay)
-            .groupBy("ticker", F.window("event_time", "1 minute"))
-            .agg(F.min_by("price", order).alias("open"), F.max("price").alias("high"),
-                 F.min("price").alias("low"), F.max_by("price", order).alias("close"),
-                 F.count(F.lit(1)).cast("int").alias("tick_count"))
-            .select("ticker", F.col("window.start").alias("minute_ts"), "open", "high", "low", "close",
-                    "tick_count"))
+    t = ticks.quote_event_time(ticks.valid_ticks(messages)).withWatermark("event_time", delay)
+    bars = ticks.ohlc_bars(t, group=("ticker", F.window("event_time", "1 minute")))
+    return bars.select("ticker", F.col("window.start").alias("minute_ts"), *BAR_VALUES)
 
 
 def start_watermarked_bars(messages: DataFrame, sink: str, checkpoint: str, delay: str = "10 minutes",
                            available_now: bool = False) -> StreamingQuery:
-    """Append finished bars to a file sink."""
-    return _start(watermarked_bars(messages, delay), sink, checkpoint, available_now=available_now)
+    """Write every bar each time it changes, so the newest minutes are there at once.
+
+    A batch that is run again replaces what it wrote. Read the sink with
+    ``finished_bars``.
+    """
+
+    def write(bars: DataFrame, batch_id: int) -> None:
+        (bars.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(sink))
+
+    writer = (watermarked_bars(messages, delay).writeStream.outputMode("update").foreachBatch(write)
+              .option("checkpointLocation", checkpoint))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def finished_bars(spark: SparkSession, sink: str) -> DataFrame:
+    """The last state of every bar that ``start_watermarked_bars`` wrote."""
+    written = spark.read.schema(WRITTEN_BARS).parquet(sink)
+    return written.groupBy("ticker", "minute_ts").agg(F.max_by(F.struct(*BAR_VALUES), "batch_id").alias("bar")).select(
+        "ticker", "minute_ts", "bar.*")
 
 
 # Expected-result SQL (DuckDB): the subscriber delivers every message once, unchanged.
