@@ -54,5 +54,16 @@ def test_trade_feed_publishes_every_trade(spark, request, which):
 def test_watermarked_bars_are_bars_of_the_feed(spark, sf001):
     w = catalog.ohlc_1min_watermarked(spark, sf001)
     one = catalog.ohlc_1min(spark, sf001)
-    assert w.count() > 0
-    assert w.join(one, list(one.columns), "left_anti").count() == 0
+    assert w.count() == one.count() > 0
+    assert w.exceptAll(one.select(w.columns)).count() == 0
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_compacted_sink_equals_the_fold_of_all_batches(spark, request, which):
+    folder = request.getfixturevalue(which)
+    got = catalog.live_sink_compaction(spark, folder).persist()
+    bars, quotes = catalog.ohlc_merge(spark, folder), catalog.live_quotes_upsert(spark, folder)
+    for name, at, want in (("ohlc_1min", "minute_ts", bars), ("live_quotes", "quote_ts", quotes.drop("updated_at"))):
+        rows = got.filter(F.col("sink") == name).withColumnRenamed("row_ts", at).select(want.columns)
+        assert rows.count() == want.count() > 0
+        assert rows.exceptAll(want).count() == 0

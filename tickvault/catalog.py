@@ -13,6 +13,7 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickvault import schemas
 from tickvault.operators import analytics, cleaning, microbatch, reports, serving, ticks, trades, universe
@@ -417,7 +418,25 @@ def quote_stream_job(spark, folder):
     sink = _live_run(spark, folder)
     wh = _warehouse(spark, folder, seed_core=False)
     sink.publish(wh)
-    return spark.table(f"{wh.db('realtime')}.ohlc_1min")
+    return spark.table(f"{wh.db('realtime')}.ohlc_1min").drop("day")
+
+
+def live_sink_compaction(spark, folder):
+    """Stored bars and quotes of a sink that took the feed's 5 s batches a day at a time, folded after every day but the last."""
+    sink_root, _ = _stream_dirs(spark, "compacted")
+    sink = live.LiveSink(spark, sink_root).create()
+    batched = materialize(_batched_ticks(spark, folder), "ticks")
+    day = F.floor(F.col("batch_id") / microbatch.BATCHES_PER_DAY)
+    # One row per calendar day at most.
+    days = batched.groupBy(day.alias("day")).agg(F.max("batch_id").alias("upto")).orderBy("day").collect()
+    for number, (of_day, upto) in enumerate(days, 1):
+        sink.add(batched.filter(day == of_day), upto)
+        if number < len(days):
+            sink.compact(upto)
+    bars = sink.bars().withColumnRenamed("minute_ts", "row_ts").withColumn("sink", F.lit("ohlc_1min"))
+    quotes = sink.quotes().drop("updated_at").withColumnRenamed("quote_ts", "row_ts").withColumn("sink", F.lit("live_quotes"))
+    return bars.unionByName(quotes, allowMissingColumns=True).select(
+        "sink", "ticker", "row_ts", "open", "high", "low", "close", "tick_count", "price", "prev_price", "change_pct", "volume")
 
 
 def live_quotes_stream(spark, folder):

@@ -73,13 +73,13 @@ def _cluster(df: DataFrame) -> DataFrame:
 APPLIED = "_APPLIED"
 
 
-def _hadoop_files(spark: SparkSession, path: str):
+def hadoop_files(spark: SparkSession, path: str):
     """The cluster's file system for a path, and the path in its terms."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
 
 
-def _hadoop_delete(spark: SparkSession, path: str) -> None:
+def hadoop_delete(spark: SparkSession, path: str) -> None:
     """Delete a folder this job created, through the cluster's file system."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -130,8 +130,8 @@ class Warehouse:
         sql(f"""CREATE TABLE IF NOT EXISTS {self.core_table} ({_PRICE_DDL}, {YEAR} INT)
                 USING parquet PARTITIONED BY ({YEAR})
                 LOCATION '{self.location('core')}/stock_prices'""")
-        sql(f"""CREATE TABLE IF NOT EXISTS {self.db('realtime')}.ohlc_1min ({_OHLC_DDL})
-                USING parquet LOCATION '{self.location('realtime')}/ohlc_1min'""")
+        sql(f"""CREATE TABLE IF NOT EXISTS {self.db('realtime')}.ohlc_1min ({_OHLC_DDL}, day DATE)
+                USING parquet PARTITIONED BY (day) LOCATION '{self.location('realtime')}/ohlc_1min'""")
         sql(f"""CREATE TABLE IF NOT EXISTS {self.db('realtime')}.live_quotes ({_QUOTES_DDL})
                 USING parquet LOCATION '{self.location('realtime')}/live_quotes'""")
         return self
@@ -197,10 +197,10 @@ class Warehouse:
         merged = self.spark.read.parquet(scratch)
         self._dynamic_overwrite()
         merged.select(*schemas.PRICE_COLUMNS, YEAR).write.mode("overwrite").insertInto(self.core_table)
-        files, path = _hadoop_files(self.spark, f"{scratch}/{APPLIED}")
+        files, path = hadoop_files(self.spark, f"{scratch}/{APPLIED}")
         files.create(path, True).close()
         if scratch in self._own_merges:
-            _hadoop_delete(self.spark, scratch)
+            hadoop_delete(self.spark, scratch)
             self._own_merges.discard(scratch)
 
     def finish_merges(self) -> int:
@@ -210,7 +210,7 @@ class Warehouse:
         and core may lack a year until the merge is applied again. Partly
         written merges never reached core and are left alone.
         """
-        files, path = _hadoop_files(self.spark, f"{self.root}/_merge")
+        files, path = hadoop_files(self.spark, f"{self.root}/_merge")
         if not files.exists(path):
             return 0
         child = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path

@@ -2,13 +2,15 @@
 
 Every micro-batch is decoded; messages that are not ticks go to a rejects
 output. The batch's own bars and last quote per ticker are written as a
-*delta* under ``batch_id=<epoch>`` with a dynamic partition overwrite, so a
-replayed epoch rewrites exactly its own delta and changes nothing. The
+*delta* under ``upto=<last batch id>`` with a dynamic partition overwrite, so a
+replayed batch rewrites exactly its own delta and changes nothing. The
 stored tables ``ohlc_1min`` and ``live_quotes`` are folds over the deltas
-(see :mod:`tickvault.operators.microbatch`); :meth:`LiveSink.compact` folds
-old deltas into a snapshot so reads stay cheap as batches pile up.
+(see :mod:`tickvault.operators.microbatch`).
 
-Nothing is collected to the driver: each batch is a handful of Spark writes.
+:meth:`LiveSink.compact` folds deltas into snapshots. Bars have one snapshot a
+day, which knows the last batch folded into it; a reader takes each day's newest
+snapshot and the deltas it lacks. So a stop between the snapshots of two days
+does no harm, and days without new ticks are never rewritten.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickvault.functions.time import ts_literal
 from tickvault.operators import microbatch, ticks
+from tickvault.plans.warehouse import hadoop_delete
 from tickvault.session import prepare, spread
 
 _AT = T.StructType([T.StructField("ts", T.LongType()), T.StructField("partition", T.IntegerType()),
@@ -32,13 +35,15 @@ BAR_DELTA = T.StructType([
     T.StructField("low", T.DoubleType()), T.StructField("close", T.DoubleType()),
     T.StructField("tick_count", T.LongType()), T.StructField("first_batch", T.LongType()),
     T.StructField("last_batch", T.LongType()), T.StructField("open_at", _AT),
-    T.StructField("close_at", _AT), T.StructField("batch_id", T.LongType()),
+    T.StructField("close_at", _AT), T.StructField("upto", T.LongType()),
 ])
+BAR_SNAPSHOT = T.StructType([*BAR_DELTA.fields[:-1], T.StructField("day", T.DateType()), BAR_DELTA.fields[-1]])
 QUOTE_DELTA = T.StructType([
     T.StructField("ticker", T.StringType()), T.StructField("price", T.DoubleType()),
     T.StructField("volume", T.LongType()), T.StructField("ts", T.LongType()),
     T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
     T.StructField("updated_at", T.TimestampType()), T.StructField("batch_id", T.LongType()),
+    T.StructField("upto", T.LongType()),
 ])
 REJECTS = T.StructType([
     T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
@@ -54,10 +59,14 @@ COMPACT_EVERY = 720
 class LiveSink:
     """Delta folders and folded views of the live job, rooted at ``root``.
 
-    Every ``compact_every`` batches the handler folds the deltas into a new
-    snapshot, so reading the stored tables never scans more than that many
+    Every ``compact_every`` batches the handler folds the deltas into
+    snapshots, so reading the stored tables never scans more than that many
     deltas; ``0`` turns compaction off. With a ``warehouse``, each compaction
     also refreshes its ``realtime`` tables.
+
+    Folded deltas and replaced snapshots are deleted one compaction later, when
+    readers that began before are done. Only folders that this object wrote are
+    deleted; those of an earlier process stay, unread.
     """
 
     def __init__(self, spark: SparkSession, root: str, compact_every: int = COMPACT_EVERY, warehouse=None):
@@ -65,6 +74,9 @@ class LiveSink:
         self.root = root.rstrip("/")
         self.compact_every = compact_every
         self.warehouse = warehouse
+        self._written: set[tuple[str, dt.date | None, int]] = set()
+        self._outdated: set[tuple[str, dt.date | None, int]] = set()
+        self._published = False
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -115,103 +127,119 @@ class LiveSink:
     def _read(self, name: str, schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name))
 
-    def _overwrite(self, df: DataFrame, name: str) -> None:
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("batch_id").parquet(self.path(name))
+    def _overwrite(self, df: DataFrame, name: str, *parts: str) -> None:
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(self.path(name))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` handler: write this epoch's rejects, bars and quotes.
 
         The decoded batch is persisted once and feeds all three writes.
         """
-        if batch.isEmpty():
-            return
-        decoded = (ticks.classify(spread(batch, "partition", "offset"))
-                   .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-                   .select("partition", "offset", "value", "ticker", "price", "volume", "ts", "reason",
-                           "batch_id")
-                   .persist())
-        try:
-            rejects = decoded.filter(F.col("reason").isNotNull()).select(
-                "partition", "offset", F.col("value").cast("string").alias("value"), "reason", "batch_id")
-            self._overwrite(rejects, "rejects")
-            tick_rows = ticks.quote_event_time(
-                decoded.filter(F.col("reason").isNull())
-                .select("partition", "offset", "ticker", "price", "volume", "ts", "batch_id"))
-            bars = microbatch.batch_bars(tick_rows).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            self._overwrite(bars.select(*BAR_DELTA.fieldNames()), "bar_deltas")
-            now = ts_literal(dt.datetime.now(dt.timezone.utc))
-            quotes = microbatch.batch_quotes(tick_rows, updated_at=now)
-            self._overwrite(quotes.select(*QUOTE_DELTA.fieldNames()), "quote_deltas")
-        finally:
-            decoded.unpersist()
+        if not batch.isEmpty():
+            decoded = (ticks.classify(spread(batch, "partition", "offset"))
+                       .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+                       .select("partition", "offset", "value", "ticker", "price", "volume", "ts", "reason", "batch_id")
+                       .persist())
+            try:
+                rejects = decoded.filter(F.col("reason").isNotNull()).select(
+                    "partition", "offset", F.col("value").cast("string").alias("value"), "reason", "batch_id")
+                self._overwrite(rejects, "rejects", "batch_id")
+                self.add(ticks.quote_event_time(
+                    decoded.filter(F.col("reason").isNull())
+                    .select("partition", "offset", "ticker", "price", "volume", "ts", "batch_id")), batch_id)
+            finally:
+                decoded.unpersist()
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            self.compact(batch_id)
+            # Until both steps are done, what is published may lack days that are folded already.
+            whole, self._published = not self._published, False
+            days = self.compact(batch_id)
             if self.warehouse is not None:
-                self.publish(self.warehouse)
+                self.publish(self.warehouse, None if whole else days)
+                self._published = True
+
+    def add(self, tick_rows: DataFrame, upto: int) -> None:
+        """Write the bars and quotes of one or more batches, of which ``upto`` is the last, as one delta."""
+        last = F.lit(upto).cast("bigint")
+        now = ts_literal(dt.datetime.now(dt.timezone.utc))
+        for name, schema, rows in (("bar_deltas", BAR_DELTA, microbatch.batch_bars(tick_rows)),
+                                   ("quote_deltas", QUOTE_DELTA, microbatch.batch_quotes(tick_rows, updated_at=now))):
+            self._overwrite(rows.withColumn("upto", last).select(*schema.fieldNames()), name, "upto")
+            self._written.add((name, None, upto))
 
     # Folded views ----------------------------------------------------------
-    def _latest_snapshot(self, name: str, schema: T.StructType) -> tuple[DataFrame, int]:
-        """Rows of the newest snapshot and the last batch id folded into it."""
-        snap = self._read(name, _with_upto(schema))
-        row = snap.agg(F.max("upto")).first()
-        upto = -1 if row is None or row[0] is None else int(row[0])
-        return snap.filter(F.col("upto") == F.lit(upto)).drop("upto"), upto
-
-    def _inputs(self, snapshot: str, deltas: str, schema: T.StructType) -> DataFrame:
-        snap, upto = self._latest_snapshot(snapshot, schema)
-        newer = self._read(deltas, schema).filter(F.col("batch_id") > F.lit(upto))
-        return snap.unionByName(newer)
+    def _bar_parts(self) -> tuple[DataFrame, DataFrame]:
+        """Each day's newest snapshot, and the bars of deltas that it lacks."""
+        stored = self._read("bar_snapshot", BAR_SNAPSHOT)
+        deltas = self._read("bar_deltas", BAR_DELTA).withColumn("day", F.to_date("minute_ts"))
+        # One row per calendar day at most.
+        newest = F.broadcast(stored.groupBy("day").agg(F.max("upto").alias("newest")))
+        return (stored.join(newest, "day").filter("upto = newest").drop("newest"),
+                deltas.join(newest, "day", "left").filter("newest IS NULL OR upto > newest").drop("newest"))
+
+    def _quote_parts(self) -> tuple[DataFrame, DataFrame, int]:
+        """The newest snapshot, the deltas it lacks and the last batch folded into it."""
+        stored = self._read("quote_snapshot", QUOTE_DELTA)
+        newest = stored.agg(F.max("upto")).first()[0]
+        newest = -1 if newest is None else int(newest)
+        return stored.filter(F.col("upto") == newest), self._read("quote_deltas", QUOTE_DELTA).filter(F.col("upto") > newest), newest
 
     def bars(self, order: str = "arrival") -> DataFrame:
         """The stored one-minute bars."""
-        return microbatch.fold_bars(self._inputs("bar_snapshot", "bar_deltas", BAR_DELTA), order)
+        stored, new = self._bar_parts()
+        return microbatch.fold_bars(stored.unionByName(new), order)
 
     def quotes(self, order: str = "arrival") -> DataFrame:
         """The stored latest-quote table."""
-        return microbatch.fold_quotes(self._inputs("quote_snapshot", "quote_deltas", QUOTE_DELTA), order)
+        stored, new, _ = self._quote_parts()
+        return microbatch.fold_quotes(stored.unionByName(new), order)
 
     def rejects(self) -> DataFrame:
         return self._read("rejects", REJECTS)
 
-    def compact(self, upto: int) -> None:
-        """Fold the newest snapshot and the deltas up to batch ``upto`` into a
-        new snapshot ``upto=<upto>``.
+    def compact(self, upto: int) -> list[dt.date]:
+        """Fold the deltas up to batch ``upto`` into snapshots; return the days that changed.
 
         Bars keep their fold keys and quotes keep each ticker's two newest
-        batch quotes by arrival and by event time, so folding the snapshot
+        batch quotes by arrival and by event time, so folding a snapshot
         with later deltas gives the same result as folding every delta.
-        Readers use only the newest snapshot, which is complete before it
-        becomes the newest; a batch id older than that snapshot is ignored.
+        Doing it again, or for an older batch, changes nothing.
         """
-        if upto < self._latest_snapshot("bar_snapshot", BAR_DELTA)[1]:
-            return
-        upto_col = F.lit(upto).cast("bigint")
-        bars = self._inputs("bar_snapshot", "bar_deltas", BAR_DELTA).filter(F.col("batch_id") <= upto_col)
-        folded = (microbatch.fold_bars(bars, "arrival", keep_keys=True)
-                  .withColumn("tick_count", F.col("tick_count").cast("bigint"))
-                  .withColumn("batch_id", upto_col).withColumn("upto", upto_col))
-        self._write_snapshot(folded.select(*_with_upto(BAR_DELTA).fieldNames()), "bar_snapshot")
-        quotes = self._inputs("quote_snapshot", "quote_deltas", QUOTE_DELTA).filter(F.col("batch_id") <= upto_col)
-        kept = microbatch.quotes_to_keep(quotes).withColumn("upto", upto_col)
-        self._write_snapshot(kept.select(*_with_upto(QUOTE_DELTA).fieldNames()), "quote_snapshot")
-
-    def publish(self, warehouse) -> None:
-        """Materialise the stored bars and quotes into the warehouse's
+        last = F.lit(upto).cast("bigint")
+        stored, new = self._bar_parts()
+        new = new.filter(F.col("upto") <= last)
+        days = [row.day for row in new.select("day").distinct().collect()]
+        if days:
+            rows = stored.filter(F.col("day").isin(days)).unionByName(new)
+            folded = (microbatch.fold_bars(rows, "arrival", keep_keys=True)
+                      .withColumns({"tick_count": F.col("tick_count").cast("bigint"), "day": F.to_date("minute_ts"), "upto": last}))
+            self._overwrite(folded.select(*BAR_SNAPSHOT.fieldNames()).hint("rebalance", "day"), "bar_snapshot", "day", "upto")
+        stored, new, newest = self._quote_parts()
+        if upto > newest:
+            kept = microbatch.quotes_to_keep(stored.unionByName(new.filter(F.col("upto") <= last))).withColumn("upto", last)
+            self._overwrite(kept.select(*QUOTE_DELTA.fieldNames()), "quote_snapshot", "upto")
+        self._delete_outdated(upto, days)
+        return days
+
+    def _delete_outdated(self, upto: int, days: list[dt.date]) -> None:
+        """Delete what the compaction before this one replaced, and note what this one did."""
+        for name, day, batch in self._outdated:
+            hadoop_delete(self.spark, self.path(f"{name}/day={day}/upto={batch}" if day else f"{name}/upto={batch}"))
+        self._outdated = {(name, day, batch) for name, day, batch in self._written
+                          if (batch <= upto if name.endswith("_deltas") else batch < upto and (day is None or day in days))}
+        self._written -= self._outdated
+        self._written |= {("quote_snapshot", None, upto), *(("bar_snapshot", day, upto) for day in days)}
+
+    def publish(self, warehouse, days: list[dt.date] | None = None) -> None:
+        """Write the stored bars, of ``days`` or all, and the quotes into the warehouse's
         ``realtime.ohlc_1min`` and ``realtime.live_quotes`` tables."""
         warehouse.init()
         realtime = warehouse.db("realtime")
-        self.bars().write.mode("overwrite").insertInto(f"{realtime}.ohlc_1min")
+        bars = self.bars().withColumn("day", F.to_date("minute_ts"))
+        if days is not None:
+            bars = bars.filter(F.col("day").isin(days))
+        bars.hint("rebalance", "day").write.mode("overwrite").insertInto(f"{realtime}.ohlc_1min")
         self.quotes().write.mode("overwrite").insertInto(f"{realtime}.live_quotes")
 
-    def _write_snapshot(self, df: DataFrame, name: str) -> None:
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("upto").parquet(self.path(name))
-
-
-def _with_upto(schema: T.StructType) -> T.StructType:
-    return T.StructType(schema.fields + [T.StructField("upto", T.LongType())])
-
 
 def start_live_job(messages: DataFrame, sink: LiveSink, checkpoint: str,
                    trigger: str | None = "5 seconds", available_now: bool = False) -> StreamingQuery:
