@@ -6,9 +6,12 @@ import uuid
 import pytest
 
 from tickvault import schemas
-from tickvault.operators import cleaning
+from tickvault.operators import analytics, cleaning
 from tickvault.plans import daily
 from tickvault.plans.warehouse import Warehouse, table_read
+from tickvault.sources import tables
+
+from .helpers import assert_matches_sql
 
 D = dt.date
 OLD = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -109,3 +112,11 @@ def test_upsert_keeps_other_years_even_if_session_was_static(spark, wh):
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     assert [r[1] for r in core_rows(wh)] == [D(2019, 3, 1), D(2024, 1, 2), D(2024, 1, 3)]
+
+
+def test_published_views_hold_the_daily_analytics(spark, wh, sf001):
+    wh.load_core(tables.stock_prices(spark, sf001))
+    wh.publish_analytics(NEW, with_counts=False)
+    for name, sql in (("daily_returns", analytics.DAILY_RETURNS_SQL), ("moving_averages", analytics.MOVING_AVERAGES_SQL),
+                      ("volatility", analytics.VOLATILITY_SQL)):
+        assert_matches_sql(spark.table(wh.view(name)), sf001, sql)
