@@ -86,6 +86,22 @@ def test_boilerplate_goes_and_copied_lines_stay(spark):
     assert lines.drop_recurring_lines(documents(spark, [])).count() == 0
 
 
+def test_a_common_word_or_many_copies_do_not_save_boilerplate(spark):
+    rng = random.Random(8)
+    prose = lambda n: " ".join("".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(9)) for _ in range(n))
+    footer = "Read more of our stories"
+    common = " ".join(f"everyday{i}" for i in range(40))
+    # Unrelated texts that draw on the same few long words, and one that is copied with small edits.
+    rows = [(i, " ".join(rng.sample(common.split(), 40)) + f"\n{footer}") for i in range(60)]
+    story = [prose(40) for _ in range(5)]
+    for i in range(300):
+        words = story[i % 5].split()
+        words[rng.randrange(40)] = prose(1)
+        rows.append((1000 + i, "\n".join([*story[:i % 5], " ".join(words), *story[i % 5 + 1:], footer])))
+    found = {r.doc_id: r for r in lines.drop_recurring_lines(documents(spark, rows)).collect()}
+    assert all(found[i].text == text.removesuffix(f"\n{footer}") for i, text in rows)
+
+
 def test_leaks_are_found_through_edits_and_clean_texts_left(spark):
     rng = random.Random(9)
     prose = lambda n: " ".join("".join(rng.choice("etaoinshrdlu") for _ in range(rng.randint(2, 8))) for _ in range(n))

@@ -7,12 +7,15 @@ places join it; places where they differ are variable fields too. A template tha
 recurs across enough different documents is boilerplate, and its lines go.
 
 Copies of a document repeat its lines without making them boilerplate. So
-recurrence is counted over sketches of the lines around, which copies and near
-copies of a document mostly share.
+recurrence is counted over sketches of the lines around: four MinHash values over
+runs of words. Texts that share two of them are copies or near copies and count
+once; unrelated texts rarely do, however long they are.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,10 +29,8 @@ MIN_DOCUMENTS = 5
 AGREEMENT = 0.7
 #: Templates that a leaf can seed one after another; lines left over stand for themselves.
 SEEDS = 2
-#: Of the texts with a template, the share that must have sketches of their own.
-OWN_SKETCHES = 0.3
-#: Letters of the words that sketches look at.
-SKETCHED_LETTERS = 7
+#: The MinHash values of a sketch: the hashes at both ends of the range and on both sides of zero.
+SKETCH = ("lowest", "highest", "above", "below")
 #: Leaves, of one number each, that every task may hold; with more, lines are shuffled to them.
 BROADCAST_LEAVES = 1_000_000
 
@@ -46,35 +47,43 @@ def _placed(line: Column) -> dict[str, Column]:
     return {"line_id": F.xxhash64(line), "leaf": F.xxhash64(words, F.substring_index(line, " ", DEPTH))}
 
 
-def _least_word(line: Column) -> Column:
-    """The least hash of a line's long words; short ones are common to most texts."""
-    return F.array_min(F.transform(F.split(line, " "), lambda word: F.when(F.length(word) >= SKETCHED_LETTERS, F.xxhash64(word))))
+def _sketches(lines: Column) -> Column:
+    """Of every line the MinHash values over its runs of three words, NULL where it has none."""
+    words = F.transform(lines, lambda line: F.split(line, " "))
+    runs = F.transform(words, lambda own: F.transform(
+        own, lambda word, at: F.when(word != "", F.xxhash64(word, F.get(own, at + 1), F.get(own, at + 2)))))
+    return F.transform(runs, lambda run: F.struct(
+        F.array_min(run).alias("lowest"), F.array_max(run).alias("highest"),
+        F.array_min(F.filter(run, lambda x: x >= 0)).alias("above"), F.array_max(F.filter(run, lambda x: x < 0)).alias("below")))
 
 
 def _index(documents: DataFrame) -> DataFrame:
     """Where each text has which line, with a sketch of the text's other lines.
 
-    The sketch is a MinHash of one value over long words: the least hash in all
-    lines but those with the same least one.
+    A value of the sketch is the best one of all lines but those that have the
+    same best one.
     """
     texts = documents.filter(F.col("text").isNotNull()).select(
         F.xxhash64("text").alias("text_id"), F.length("text").alias("length"), F.split("text", "\n").alias("lines")
-    ).withColumn("least", F.transform("lines", _least_word))
-    ranked = F.sort_array(F.array_compact(F.array_distinct("least")))
-    texts = texts.select("text_id", "length", "lines", "least", F.get(ranked, F.lit(0)).alias("first"), F.get(ranked, F.lit(1)).alias("second"))
-    others = F.when(F.col("line.least") == F.col("first"), F.col("second")).otherwise(F.col("first"))
-    return (texts.select("text_id", "length", "first", "second", F.posexplode(F.arrays_zip("lines", "least")).alias("at", "line"))
-            .select("text_id", "length", F.coalesce(others, F.lit(0)).alias("sketch"), "at", _masked(F.col("line.lines")).alias("masked"))
+    ).withColumn("values", _sketches(F.col("lines")))
+    best = {name: F.slice(F.sort_array(F.array_compact(F.array_distinct(F.col(f"values.{name}"))), name in ("lowest", "above")), 1, 2)
+            for name in SKETCH}
+    texts = texts.withColumns({f"best_{name}": column for name, column in best.items()})
+    others = [F.coalesce(F.get(f"best_{name}", F.when(F.col(f"line.values.{name}") == F.get(f"best_{name}", F.lit(0)), 1).otherwise(0)),
+                         F.lit(0)).alias(name) for name in SKETCH]
+    return (texts.select("text_id", "length", *(f"best_{name}" for name in SKETCH), F.posexplode(F.arrays_zip("lines", "values")).alias("at", "line"))
+            .select("text_id", "length", *others, "at", _masked(F.col("line.lines")).alias("masked"))
             .filter("masked != ''").withColumns(_placed(F.col("masked"))).drop("masked").distinct())
 
 
 def _recurring(counts: DataFrame, key: str) -> DataFrame:
-    """Keys that enough different documents have, of ``(key, text_id, length, sketch)`` rows."""
-    return (counts.groupBy(key, "sketch", "text_id", "length").agg(F.lit(1).alias("one"))
-            .groupBy(key, "sketch").agg(F.sum("one").alias("texts"))
-            .groupBy(key).agg(F.count(F.lit(1)).alias("sketches"), F.sum("texts").alias("texts"))
-            .filter((F.col("sketches") >= MIN_DOCUMENTS) & (F.col("sketches") >= OWN_SKETCHES * F.col("texts")))
-            .select(key))
+    """Keys that enough different documents have, of ``(key, text_id, length)`` rows with sketches."""
+    texts = counts.groupBy(key, "text_id", "length").agg(*(F.min(name).alias(name) for name in SKETCH))
+    # Of texts that share two values one stays, for each two in turn, so that an edit or two do not make a copy count.
+    for pair in combinations(SKETCH, 2):
+        rest = [name for name in SKETCH if name not in pair]
+        texts = texts.groupBy(key, *pair).agg(F.min(F.struct("text_id", *rest)).alias("text")).select(key, *pair, "text.*")
+    return texts.groupBy(key).count().filter(F.col("count") >= MIN_DOCUMENTS).select(key)
 
 
 def _templates(documents: DataFrame, leaves: DataFrame) -> DataFrame:
@@ -103,7 +112,7 @@ def drop_recurring_lines(documents: DataFrame) -> DataFrame:
     """
     index = materialize(_index(documents), "lines")
     # A template lies within one leaf, so only leaves that many documents reach can hold a recurring one.
-    crowded = index.groupBy("leaf", "sketch").agg(F.lit(1)).groupBy("leaf").count().filter(F.col("count") >= MIN_DOCUMENTS)
+    crowded = index.groupBy("leaf", *SKETCH[:2]).agg(F.lit(1)).groupBy("leaf").count().filter(F.col("count") >= MIN_DOCUMENTS)
     crowded = materialize(crowded.select("leaf"), "lines")
     if crowded.count() <= BROADCAST_LEAVES:
         crowded = F.broadcast(crowded)
