@@ -102,6 +102,21 @@ def test_a_common_word_or_many_copies_do_not_save_boilerplate(spark):
     assert all(found[i].text == text.removesuffix(f"\n{footer}") for i, text in rows)
 
 
+def test_every_template_of_a_leaf_is_found(spark):
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(9))
+    # Twenty templates that begin alike, the last with another name in every text.
+    endings = [" ".join(word() for _ in range(6)) for _ in range(20)]
+    rows = []
+    for i in range(160):
+        ending = endings[i % 20].split()
+        if i % 20 == 19:
+            ending[2] = word()
+        rows.append((i, " ".join(word() for _ in range(30)) + "\nMore on this " + " ".join(ending)))
+    found = lines.drop_recurring_lines(documents(spark, rows)).collect()
+    assert {r.doc_id: r.text for r in found} == {i: text.split("\n")[0] for i, text in rows}
+
+
 def test_leaks_are_found_through_edits_and_clean_texts_left(spark):
     rng = random.Random(9)
     prose = lambda n: " ".join("".join(rng.choice("etaoinshrdlu") for _ in range(rng.randint(2, 8))) for _ in range(n))

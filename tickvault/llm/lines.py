@@ -3,7 +3,8 @@
 A line is led through a tree of fixed depth: first by its number of words, then
 by its leading words, where words with digits count as variable fields. In a leaf
 the most frequent line seeds a template, and lines that agree with it in most
-places join it; places where they differ are variable fields too. A template that
+places join it; places where they differ are variable fields too. The most frequent
+line left over seeds the next one, until every line has its template. A template that
 recurs across enough different documents is boilerplate, and its lines go.
 
 Copies of a document repeat its lines without making them boilerplate. So
@@ -16,7 +17,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickvault.session import materialize
@@ -27,8 +28,8 @@ DEPTH = 3
 MIN_DOCUMENTS = 5
 #: Share of places in which a line must agree with its template.
 AGREEMENT = 0.7
-#: Templates that a leaf can seed one after another; lines left over stand for themselves.
-SEEDS = 2
+#: Lines of a leaf that are tried as seeds in the first pass over it; every further pass tries twice as many.
+SEEDS = 16
 #: The MinHash values of a sketch: the hashes at both ends of the range and on both sides of zero.
 SKETCH = ("lowest", "highest", "above", "below")
 #: Leaves, of one number each, that every task may hold; with more, lines are shuffled to them.
@@ -86,21 +87,33 @@ def _recurring(counts: DataFrame, key: str) -> DataFrame:
     return texts.groupBy(key).count().filter(F.col("count") >= MIN_DOCUMENTS).select(key)
 
 
+def _agree(words: Column, others: Column) -> Column:
+    """Whether two lines of a leaf have the same word in most places."""
+    same = F.aggregate(F.zip_with(words, others, lambda a, b: (a == b).cast("int")), F.lit(0), lambda n, x: n + x)
+    return same >= AGREEMENT * F.size(words)
+
+
 def _templates(documents: DataFrame, leaves: DataFrame) -> DataFrame:
     """``(line_id, template)`` for the lines of ``leaves``; a template is named by the line that seeds it."""
     lines = (documents.select(F.explode(F.split("text", "\n")).alias("line")).select(_masked(F.col("line")).alias("masked"))
              .withColumns(_placed(F.col("masked"))))
     rest = materialize(lines.join(leaves, "leaf").groupBy("leaf", "line_id", "masked").agg(F.count(F.lit(1)).alias("times"))
                        .select("leaf", "line_id", "times", F.split("masked", " ").alias("words")), "lines")
-    found = None
-    for _ in range(SEEDS):
-        seeds = rest.groupBy("leaf").agg(F.max_by(F.struct("line_id", "words"), F.struct("times", "line_id")).alias("seed"))
-        same = F.aggregate(F.zip_with("words", "seed.words", lambda a, b: (a == b).cast("int")), F.lit(0), lambda n, x: n + x)
-        placed = materialize(rest.join(seeds, "leaf").withColumn("joins", same >= AGREEMENT * F.size("words")), "lines")
-        joined = placed.filter("joins").select("line_id", F.col("seed.line_id").alias("template"))
+    found, tried = None, SEEDS
+    while found is None or not rest.isEmpty():
+        order = Window.partitionBy("leaf").orderBy(F.desc("times"), F.desc("line_id"))
+        ranked = (rest.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= tried)
+                  .groupBy("leaf").agg(F.sort_array(F.collect_list(F.struct("rank", "line_id", "words"))).alias("ranked")))
+        # A line that agrees with a more frequent seed joins it and seeds nothing.
+        seeds = ranked.select("leaf", F.aggregate(
+            "ranked", F.slice("ranked", 1, 0), lambda seeds, line: F.when(
+                F.exists(seeds, lambda seed: _agree(line.words, seed.words)), seeds).otherwise(F.concat(seeds, F.array(line)))).alias("seeds"))
+        first = F.get(F.filter("seeds", lambda seed: _agree(F.col("words"), seed.words)), F.lit(0))
+        placed = materialize(rest.join(seeds, "leaf").select("leaf", "line_id", "times", "words", first.line_id.alias("template")), "lines")
+        joined = placed.filter("template is not null").select("line_id", "template")
         found = joined if found is None else found.union(joined)
-        rest = placed.filter("not joins").select("leaf", "line_id", "times", "words")
-    return found.union(rest.select("line_id", F.col("line_id").alias("template")))
+        rest, tried = placed.filter("template is null").drop("template"), 2 * tried
+    return found
 
 
 def drop_recurring_lines(documents: DataFrame) -> DataFrame:
