@@ -21,6 +21,14 @@ def test_article_text_of_a_page():
                                           "\n\nSecond paragraph with a break.")
 
 
+def test_all_sections_of_an_article():
+    menu = "".join(f'<li><a href="/{i}">Another page {i}</a></li>' for i in range(9))
+    sections = [[f"Part {k}", *(f"{k}.{i} " + "some words " * size for i in range(4))] for k, size in enumerate((36, 36, 12))]
+    body = "".join(f"<h2>{title}</h2><section>{''.join(f'<p>{t}</p>' for t in texts)}</section>" for title, *texts in sections)
+    found = extraction.main_text(f"<body><ul>{menu}</ul><div>{body}</div><div><a href='/'>Home</a></div></body>")
+    assert found.split("\n\n") == [text.strip() for section in sections for text in section]
+
+
 @pytest.mark.parametrize("page, text", [(None, ""), ("", ""), ("plain words", "plain words"), ("<p>", ""), ("<!-- open", ""),
                                         ("<div>" * 5000 + "deep", "deep")])
 def test_odd_pages(page, text):

@@ -2,8 +2,8 @@
 
 A page is read into a tree. A node's density is its characters per tag, lowered
 where much of the text is links. The node whose children's densities sum highest
-holds the article; the least dense node on its way from the body sets how dense
-a block in it must be to count as text.
+holds the article or a section of it; the least dense node on its way from the
+body sets how dense other parts of the page must be to belong to the text too.
 """
 
 from __future__ import annotations
@@ -38,6 +38,9 @@ BESIDE = re.compile(
     r"sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: A paragraph of so many characters is text, however dense the rest of the page is.
+PARAGRAPH = 100
 #: What an open element ends when another of these begins.
 CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -115,8 +118,17 @@ def _ordered(root: Node) -> list[Node]:
     return found
 
 
-def main_node(root: Node) -> tuple[Node, float]:
-    """The node with the largest sum of child densities, and the threshold for text in it."""
+def density(chars: int, tags: int, link_chars: int, link_tags: int, share: float) -> float:
+    """Characters per tag, lowered by links; ``share`` is that of link text in the whole page."""
+    if not chars:
+        return 0.0
+    base = math.log(chars / max(chars - link_chars, 1) * link_chars + share * chars + math.e)
+    adjusted = chars / max(link_chars, 1) * max(tags, 1) / max(link_tags, 1)
+    return chars / max(tags, 1) * max(0.0, math.log(adjusted)) / math.log(max(base, 1.0) + 1)
+
+
+def text_nodes(root: Node) -> tuple[set[int], float]:
+    """Ids of the topmost nodes that are text of the page, and the threshold for link blocks in them."""
     nodes = _ordered(root)
     parent = {id(child): node for node in nodes for child in node.pieces if isinstance(child, Node)}
     for node in reversed(nodes):
@@ -130,55 +142,73 @@ def main_node(root: Node) -> tuple[Node, float]:
                 node.link_tags += piece.link_tags + (piece.tag == "a")
     share = root.link_chars / root.chars if root.chars else 0.0
     for node in nodes:
-        if node.chars:
-            links, plain = node.link_chars, node.chars - node.link_chars
-            base = math.log(node.chars / max(plain, 1) * links + share * node.chars + math.e)
-            adjusted = node.chars / max(links, 1) * max(node.tags, 1) / max(node.link_tags, 1)
-            node.density = node.chars / max(node.tags, 1) * max(0.0, math.log(adjusted)) / math.log(max(base, 1.0) + 1)
+        node.density = density(node.chars, node.tags, node.link_chars, node.link_tags, share)
     best, most = root, -1.0
     for node in nodes:
         # Words in bold or a link are part of their block, not children that could hold an article.
         total = sum(p.density for p in node.pieces if isinstance(p, Node) and not p.beside and p.tag in BLOCKS)
         if total > most:
             best, most = node, total
-    threshold, node = best.density, best
+    threshold, node, above = best.density, best, set()
     while node is not None:
         threshold, node = min(threshold, node.density), parent.get(id(node))
-    return best, threshold
+        above.add(id(node))
+    enough = min(threshold, density(PARAGRAPH, 1, 0, 0, share))
+    chosen, todo = {id(best)}, [root]
+    while todo:
+        node = todo.pop()
+        if node is best:
+            continue
+        if id(node) not in above and node.tag in BLOCKS and node.density >= enough and node.chars and node.link_chars * 2 <= node.chars:
+            chosen.add(id(node))
+        else:
+            todo.extend(p for p in node.pieces if isinstance(p, Node) and not p.beside)
+    return chosen, threshold
 
 
-def blocks(node: Node, threshold: float) -> Iterator[str]:
-    """Text of a subtree by block, white space as single spaces.
+def blocks(root: Node, chosen: set[int], threshold: float) -> Iterator[str]:
+    """Text of the chosen subtrees by block in page order, white space as single spaces.
 
     Child blocks that are links for the most part and less dense than the
-    threshold are left out.
+    threshold are left out. Elsewhere a heading stays if text follows it, and
+    so does a long enough run of words outside any block of its own.
     """
     run: list[str] = []
-    todo: list = [node]
+    headings: list[str] = []
+    kept = heading = False
+    plain = 0
+    todo: list = [(root, False, False, False)]
     while todo:
-        piece = todo.pop()
+        piece, inside, titled, linked = todo.pop()
         if isinstance(piece, str):
             run.append(piece)
-        elif piece is None or piece.tag in BLOCKS:
+            kept, heading = kept or inside, heading or titled
+            plain += 0 if linked else len(piece.strip())
+            continue
+        if piece is None or piece.tag in BLOCKS:
             if text := " ".join("".join(run).split()):
-                yield text
-            run = []
+                if kept or not heading and plain >= max(PARAGRAPH, len(text) / 2):
+                    yield from headings
+                    yield text
+                    headings = []
+                else:
+                    headings = [*headings, text] if heading else []
+            run, plain, kept, heading = [], 0, False, False
         elif piece.tag == "br":
             run.append(" ")
-        if isinstance(piece, Node) and not piece.beside:
+        if piece is not None and not piece.beside:
             if piece.tag in BLOCKS:
-                if piece is not node and piece.density < threshold and piece.link_chars * 2 > piece.chars:
+                if inside and piece.density < threshold and piece.link_chars * 2 > piece.chars:
                     continue
-                todo.append(None)
-            todo.extend(reversed(piece.pieces))
-    if text := " ".join("".join(run).split()):
-        yield text
+                todo.append((None, False, False, False))
+            inside, titled, linked = inside or id(piece) in chosen, titled or piece.tag in HEADINGS, linked or piece.tag == "a"
+            todo.extend((p, inside, titled, linked) for p in reversed(piece.pieces))
 
 
 def main_text(page: str | None) -> str:
     """The article of a page, its blocks parted by an empty line; empty if there is none."""
     root = parse(page or "")
-    return "\n\n".join(blocks(*main_node(root)))
+    return "\n\n".join(blocks(root, *text_nodes(root)))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
