@@ -29,6 +29,15 @@ def test_all_sections_of_an_article():
     assert found.split("\n\n") == [text.strip() for section in sections for text in section]
 
 
+@pytest.mark.parametrize("opening, closing", [
+    ('<body class="has-sidebar">', "</body>"), ('<body><form id="aspnetForm"><input type="hidden"><select><option>One</select>', "</form></body>"),
+    ('<body><div class="with-nav"><main id="no-sidebar">', "</main></div></body>")])
+def test_wrappers_of_a_whole_page_are_no_asides(opening, closing):
+    text = "A paragraph of the article that is long enough to be its text. " * 3
+    page = f'{opening}<div class="sidebar">Beside it</div><p>{text}</p><p>{text}</p><button>Send</button>{closing}'
+    assert extraction.main_text(page) == f"{text.strip()}\n\n{text.strip()}"
+
+
 @pytest.mark.parametrize("page, text", [(None, ""), ("", ""), ("plain words", "plain words"), ("<p>", ""), ("<!-- open", ""),
                                         ("<div>" * 5000 + "deep", "deep")])
 def test_odd_pages(page, text):

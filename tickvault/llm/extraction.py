@@ -29,8 +29,12 @@ BLOCKS = {
     "hr", "html", "li", "main", "menu", "nav", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot",
     "th", "thead", "tr", "ul",
 }
-#: Elements that never hold the article.
-ASIDE = {"nav", "header", "footer", "aside", "form", "menu", "button", "select", "noscript", "template", "svg", "dialog", "head"}
+#: Elements that never hold the article: controls and what is not shown.
+NEVER = {"button", "select", "datalist", "label", "noscript", "template", "svg", "head"}
+#: Elements that stand beside the article, unless most of the page is in them.
+ASIDE = {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
+#: Elements that hold the article whatever they are called.
+ALWAYS = {"html", "body", "main", "article"}
 #: Words in class or id that mark what stands beside an article.
 BESIDE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|commentlist|consent|cookies?|disqus|footer|header|"
@@ -104,12 +108,24 @@ def parse(page: str) -> Node:
                     del stack[depth:]
                     break
         names = " ".join(x.strip("\"'") for x in NAMED.findall(rest)) if rest else ""
-        node = Node(tag, tag in ASIDE or bool(rest and (BESIDE.search(names) or HIDDEN.search(rest))))
+        node = Node(tag, tag in NEVER or tag in ASIDE or tag not in ALWAYS and bool(rest and (BESIDE.search(names) or HIDDEN.search(rest))))
         stack[-1].pieces.append(node)
         if tag not in EMPTY and not rest.endswith("/"):
             stack.append(node)
 
 
+def keep_wrappers(root: Node) -> None:
+    """Take what stands beside the article by its name for a part of it where it holds most of the page's text."""
+    nodes = [root]
+    for node in nodes:
+        nodes.extend(p for p in node.pieces if isinstance(p, Node) and p.tag not in NEVER)
+    held: dict[int, int] = {}
+    for node in reversed(nodes):
+        held[id(node)] = sum(len("".join(p.split())) if isinstance(p, str) else held.get(id(p), 0) for p in node.pieces)
+    for node in nodes:
+        node.beside = node.beside and held[id(node)] * 2 <= held[id(root)]
+
+
 def _ordered(root: Node) -> list[Node]:
     """Every node that may hold text, parents before children, without recursion."""
     found = [root]
@@ -208,6 +224,7 @@ def blocks(root: Node, chosen: set[int], threshold: float) -> Iterator[str]:
 def main_text(page: str | None) -> str:
     """The article of a page, its blocks parted by an empty line; empty if there is none."""
     root = parse(page or "")
+    keep_wrappers(root)
     return "\n\n".join(blocks(root, *text_nodes(root)))
 
 
