@@ -80,6 +80,16 @@ def test_automaton_finds_words_within_one_edit():
     assert [f[0] > 0 for f in found] == [expected(w) for w in words]
 
 
+def test_inflected_forms_do_not_hide_misspellings(spark):
+    # Labelled rows made up for the test.
+    rows = [(1, f"you idiot number{i}") for i in range(30)] + [(1, f"such idiots number{i}") for i in range(5)]
+    rows += [(0, f"you and such number{i}") for i in range(60)]
+    automaton = toxicity.TermAutomaton(toxicity.learn_terms(spark.createDataFrame(rows, "toxic int, text string"), "toxic"))
+    words = ["idiot", "idiots", "idiotic", "idoit", "idiiot", "idiat", "doti", "number7"]
+    found = toxicity.scan(words, automaton, automaton.tables())
+    assert [f[0] > 0 for f in found] == [True] * 6 + [False] * 2
+
+
 def test_quoted_terms_count_apart():
     automaton = toxicity.TermAutomaton([toxicity.Term("banana", False, 2.0)])
     direct, quoted, nothing, null = toxicity.scan(

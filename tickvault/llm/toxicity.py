@@ -1,9 +1,10 @@
 """Toxicity scores from a learnt lexicon that also matches misspelled terms.
 
 Terms come from labelled documents: whole words, and stems shared by families of
-words. The lexicon is a trie. Its intersection with the Levenshtein automata of
-one edit is a single deterministic automaton, which reads every word of a batch
-of texts side by side. A match then counts by what stands around it: between
+words, with the words themselves for their misspellings. The lexicon is a trie.
+Its intersection with the Levenshtein automata of one edit, two swapped letters
+being one, is a single deterministic automaton, which reads every word of a
+batch of texts side by side. A match then counts by what stands around it: between
 quotation marks it is reported speech and counts apart from abuse, near other
 matches it counts for more.
 """
@@ -24,7 +25,7 @@ from tickvault.llm.text import code_points, text_slices
 
 #: Labelled documents of each label that the model is fitted on.
 PER_LABEL = 3000
-#: Lexicon entries at most, the best supported first.
+#: Lexicon entries at most, the best supported first, and as many whole words beside their stems.
 MAX_TERMS = 250
 #: Evidence that a term must have, as a share of the strongest one's; chance finds are weaker.
 LEAST_SHARE = 0.5
@@ -75,6 +76,7 @@ def learn_terms(documents: DataFrame, label: str) -> list[Term]:
         .limit(20 * MAX_TERMS).collect()
     )
     terms: list[Term] = []
+    whole: list[Term] = []
     strongest = max((row.sure for row in found), default=0.0)
     for row in found:
         text = row.form.text
@@ -82,7 +84,10 @@ def learn_terms(documents: DataFrame, label: str) -> list[Term]:
             continue
         if len(terms) < MAX_TERMS and not any(text.startswith(t.text) or t.text.startswith(text) for t in terms):
             terms.append(Term(text, row.form.stem, row.sure))
-    return terms
+        elif len(whole) < MAX_TERMS and (word := Term(text, row.form.stem, row.sure)).edits and any(t.stem and text.startswith(t.text) for t in terms):
+            # Its stem finds the word as it is written; only the word itself finds its misspellings.
+            whole.append(word)
+    return terms + whole
 
 
 @dataclass
@@ -98,7 +103,9 @@ class TermAutomaton:
 
     def __post_init__(self) -> None:
         children: list[dict[str, int]] = [{}]
+        # Terms that end at a node: a whole word, and a stem.
         ends: list[int] = [-1]
+        stems: list[int] = [-1]
         budget: list[int] = [0]
         for number, term in enumerate(self.terms):
             node = 0
@@ -108,40 +115,47 @@ class TermAutomaton:
                     children[node][letter] = len(children)
                     children.append({})
                     ends.append(-1)
+                    stems.append(-1)
                     budget.append(0)
                 node = children[node][letter]
                 budget[node] = max(budget[node], term.edits)
-            ends[node] = number
+            (stems if term.stem else ends)[node] = number
         letters = sorted({letter for node in children for letter in node})
         # Code 0 parts words, 1 is any letter that no term has.
         self.letters = {letter: code for code, letter in enumerate(letters, 2)}
 
-        def settle(states: dict[int, int]) -> frozenset[tuple[int, int]]:
+        # A state is a trie node with the letter that is still due there, if two letters are swapped, and the edits so far.
+        def settle(states: dict[tuple[int, str], int]) -> frozenset[tuple[int, str, int]]:
             """Least edits by trie node, with letters of the term skipped at an edit each."""
             todo = list(states.items())
-            for node, used in todo:
-                if used < budget[node]:
+            for (node, due), used in todo:
+                if not due and used < budget[node]:
                     for child in children[node].values():
-                        if used + 1 <= budget[child] and used + 1 < states.get(child, 9):
-                            states[child] = used + 1
-                            todo.append((child, used + 1))
-            return frozenset(states.items())
-
-        def follow(states: frozenset[tuple[int, int]], letter: str | None) -> frozenset[tuple[int, int]]:
-            after: dict[int, int] = {}
-            for node, used in states:
-                reached = [(child, used + (own != letter)) for own, child in children[node].items()]
-                reached.append((node, used if ends[node] >= 0 and self.terms[ends[node]].stem and not used else used + 1))
-                for child, now in reached:
-                    if now <= budget[child] and now < after.get(child, 9):
-                        after[child] = now
+                        if used + 1 <= budget[child] and used + 1 < states.get((child, ""), 9):
+                            states[child, ""] = used + 1
+                            todo.append(((child, ""), used + 1))
+            return frozenset((node, due, used) for (node, due), used in states.items())
+
+        def follow(states: frozenset[tuple[int, str, int]], letter: str | None) -> frozenset[tuple[int, str, int]]:
+            after: dict[tuple[int, str], int] = {}
+            for node, due, used in states:
+                if due:
+                    reached = [(node, "", used)] if due == letter else []
+                else:
+                    reached = [(child, "", used + (own != letter)) for own, child in children[node].items()]
+                    reached += [(children[child][letter], own, used + 1) for own, child in children[node].items()
+                                if own != letter and letter in children[child]]
+                    reached.append((node, "", used if stems[node] >= 0 and not used else used + 1))
+                for child, left, now in reached:
+                    if now <= budget[child] and now < after.get((child, left), 9):
+                        after[child, left] = now
             return settle(after)
 
-        begin = settle({0: 0})
+        begin = settle({(0, ""): 0})
         numbers, order, rows = {frozenset(): 0, begin: 1}, [frozenset(), begin], []
         for states in order:
             other = follow(states, None)
-            row = {None: other} | {letter: follow(states, letter) for letter in {x for node, _ in states for x in children[node]}}
+            row = {None: other} | {letter: follow(states, letter) for letter in {x for node, due, _ in states for x in due or children[node]}}
             for after in row.values():
                 if after not in numbers:
                     numbers[after] = len(order)
@@ -152,8 +166,8 @@ class TermAutomaton:
                     line[self.letters[letter]] = numbers[after]
             rows.append(line)
         self.step = np.stack(rows)
-        best = [min(((used, ends[node]) for node, used in states if ends[node] >= 0 and used <= self.terms[ends[node]].edits),
-                    default=(0, -1)) for states in order]
+        best = [min(((used, end) for node, due, used in states if not due for end in (stems[node], ends[node])
+                     if end >= 0 and used <= self.terms[end].edits), default=(0, -1)) for states in order]
         self.edits, self.found = np.array([b[0] for b in best]), np.array([b[1] for b in best])
 
     def codes(self, points: np.ndarray, tables: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
