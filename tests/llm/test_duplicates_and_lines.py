@@ -5,7 +5,7 @@ import random
 import pytest
 
 from tickvault.llm import components, contamination, licences, lines, simhash
-from tickvault.llm.licence_texts import LICENCES
+from tickvault.llm.licence_texts import FILES, LICENCES
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -143,3 +143,17 @@ def test_licences_match_whole_texts_and_lines(spark):
     assert {(r.doc_id, r.licence, r.line) for r in found.collect()} >= {(1, "MIT", 0), (5, "MIT (notice)", 2), (6, "MIT", 0)}
     assert {r.doc_id for r in found.collect()} == {1, 5, 6}
     assert licences.find_licences(documents(spark, []), licences.known_licences(spark)).count() == 0
+
+
+def test_long_licences_and_usual_notices(spark):
+    whole = {file.stem: file.read_text() for file in FILES.glob("*.txt")}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "Unlicense"} <= set(whole)
+    names = sorted(whole)
+    rows = [(i, whole[name].upper()) for i, name in enumerate(names)]
+    # The same text with other line breaks, and without its appendix.
+    apache = "\n\n".join(" ".join(part.split()) for part in whole["Apache-2.0"].split("\n\n"))
+    rows += [(100, apache), (101, apache.partition("APPENDIX")[0]), (102, "Code.\nSPDX-License-Identifier: AGPL-3.0"),
+             (103, "Text.\nThis project is licensed under the Mozilla Public License 2.0."), (104, whole["GPL-3.0"] + " More.")]
+    found = {(r.doc_id, r.licence, r.line) for r in licences.find_licences(documents(spark, rows), licences.known_licences(spark)).collect()}
+    assert {x for x in found if x[2] == 0} == {*((i, name, 0) for i, name in enumerate(names)), (100, "Apache-2.0", 0), (101, "Apache-2.0", 0)}
+    assert {(102, "AGPL-3.0 (notice)", 2), (103, "MPL-2.0 (notice)", 2)} <= found

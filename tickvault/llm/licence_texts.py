@@ -1,4 +1,9 @@
-"""Texts of well-known short licences, and the sentences that usually stand for long ones."""
+"""Texts of well-known licences, and the sentences that usually stand for them."""
+
+import re
+from collections.abc import Iterator
+from itertools import product
+from pathlib import Path
 
 _DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
 WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR
@@ -46,3 +51,48 @@ derived from this software without specific prior written permission.
     "CC-BY-SA-4.0 (notice)": "Licensed under CC BY-SA 4.0.",
     "CC-BY-NC-4.0 (notice)": "Licensed under CC BY-NC 4.0.",
 }
+
+#: Full texts of long licences, one file each, named by SPDX identifier.
+FILES = Path(__file__).parent / "licence_files"
+#: Copies of a long licence often end here, without the advice on how to apply it.
+END = "END OF TERMS AND CONDITIONS"
+#: The address in GNU licences, and the one in older copies.
+ADDRESS, OLD_ADDRESS = r"51 Franklin Street, Fifth Floor,\s+Boston,\s+MA\s+02110-1301", "59 Temple Place, Suite 330, Boston, MA 02111-1307"
+
+#: How notices begin, and what they call each licence.
+OPENINGS = (
+    "Licensed under", "Released under", "Distributed under", "Available under", "This project is licensed under",
+    "This work is licensed under", "This software is licensed under", "This file is licensed under", "This program is licensed under",
+    "This code is licensed under", "This document is licensed under", "The code is licensed under",
+)
+NAMES = {
+    "MIT": ("MIT License", "MIT"),
+    "ISC": ("ISC License",),
+    "BSD-2-Clause": ("BSD 2-Clause License", "Simplified BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "New BSD License"),
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache 2.0"),
+    "GPL-2.0": ("GNU General Public License, version 2", "GNU General Public License v2.0", "GNU GPL v2", "GPLv2"),
+    "GPL-3.0": ("GNU General Public License, version 3", "GNU General Public License v3.0", "GNU GPL v3", "GPLv3"),
+    "LGPL-2.1": ("GNU Lesser General Public License, version 2.1", "GNU Lesser General Public License v2.1", "LGPLv2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License, version 3", "GNU Lesser General Public License v3.0", "LGPLv3"),
+    "AGPL-3.0": ("GNU Affero General Public License, version 3", "GNU Affero General Public License v3.0", "AGPLv3"),
+    "MPL-2.0": ("Mozilla Public License, Version 2.0", "Mozilla Public License 2.0", "MPL 2.0"),
+    "Unlicense": ("Unlicense",),
+    "CC0-1.0": ("CC0 1.0 Universal", "CC0 1.0", "CC0"),
+    "CC-BY-4.0": ("Creative Commons Attribution 4.0 International License", "CC BY 4.0"),
+    "CC-BY-SA-4.0": ("Creative Commons Attribution-ShareAlike 4.0 International License", "CC BY-SA 4.0"),
+    "CC-BY-NC-4.0": ("Creative Commons Attribution-NonCommercial 4.0 International License", "CC BY-NC 4.0"),
+}
+
+
+def all_wordings() -> Iterator[tuple[str, str]]:
+    """``(licence, text)`` of every known wording; a licence can have several."""
+    yield from LICENCES.items()
+    for file in sorted(FILES.glob("*.txt")):
+        text = file.read_text(encoding="utf-8")
+        for copy in dict.fromkeys((text, re.sub(ADDRESS, OLD_ADDRESS, text))):
+            terms, end, _ = copy.partition(END)
+            yield from ((file.stem, wording) for wording in dict.fromkeys((copy, terms + end, terms)))
+    for licence, names in NAMES.items():
+        yield f"{licence} (notice)", f"SPDX-License-Identifier: {licence}"
+        yield from ((f"{licence} (notice)", f"{opening} {article}{name}.") for opening, article, name in product(OPENINGS, ("the ", "a ", ""), names))

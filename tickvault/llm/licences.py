@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.llm.licence_texts import LICENCES
+from tickvault.llm.licence_texts import all_wordings
 
 #: What makes no difference between two copies: white space, punctuation and typographic signs.
 SIGNS = " \t\n\r\f\v\u00a0!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~“”„‘’‚«»‹›–—‑…•·©®™"
@@ -22,9 +22,11 @@ EQUIVALENT = (
     ("authoris", "authoriz"), ("favour", "favor"), ("behaviour", "behavior"), ("honour", "honor"),
     ("merchantibility", "merchantability"), ("whilst", "while"), ("https", "http"),
 )
-#: Marks of a copyright line. One with a year or an owner is no part of the licence; a sentence about copyright is.
+#: Marks of a copyright line. One with a year or an owner is no part of the licence; a sentence about copyright is,
+#: and so is the third item of a list.
 COPYRIGHT = ("copyright", "(c)", "©", "all rights reserved")
-COPYRIGHT_LINE = (r"(?im)^[^\n\p{L}©(]*+(?:copyright[ \t]*+(?:\(c\)|©|\d)|\(c\)|©|all rights reserved)[^\n]*+$")
+COPYRIGHT_LINE = (r"(?im)^[^\n\p{L}©(]*+(?:copyright[ \t]*+(?:\(c\)|©|\d)|\(c\)(?![ \t]*+(?:an?|any|for|if|in|the|to|under|you)\b)|©|"
+                  r"all rights reserved)[^\n]*+$")
 #: Characters at the start of a text, and letters of their canonical form, that are compared before whole texts are.
 HEAD, HEAD_LETTERS = 64, 12
 
@@ -56,7 +58,7 @@ def licence_digests(known: DataFrame) -> DataFrame:
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """The library's own ``(licence, text)`` table."""
-    return spark.createDataFrame(sorted(LICENCES.items()), "licence string, text string")
+    return spark.createDataFrame(list(all_wordings()), "licence string, text string")
 
 
 def find_licences(documents: DataFrame, known: DataFrame) -> DataFrame:
