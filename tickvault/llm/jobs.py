@@ -6,9 +6,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from tickvault.llm import contamination, extraction, language, licences, lines, neighbours, packing, quality, simhash, toxicity
+from tickvault.llm import contamination, extraction, language, licences, lines, mixing, neighbours, packing, quality, ranking, simhash, toxicity
 from tickvault.llm.sampling import hash_share
+from tickvault.llm.text import count_words
 from tickvault.session import materialize
 
 
@@ -76,3 +78,23 @@ def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that are, or on a line carry, a known licence."""
     return licences.find_licences(read(spark, folder, "documents"), licences.known_licences(spark))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document go into a mix of all sources.
+
+    Sources, in the order of their names and the missing one last, weigh 5, 2, 1
+    and again from 5. NULL texts have no words.
+    """
+    documents = read(spark, folder, "documents")
+    sizes = materialize(documents.select("doc_id", "source", count_words(F.col("text")).alias("size")), "sizes")
+    # One row for each source.
+    nth = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+    weights = sizes.select("source").distinct().select("source", F.element_at(F.array(*map(F.lit, (5, 2, 1))), (nth % 3 + 1)).alias("weight"))
+    planned = mixing.plan_copies(sizes, weights)
+    return planned.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents whose words match each benchmark item best."""
+    return ranking.rank_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"), k=20)

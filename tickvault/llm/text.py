@@ -1,10 +1,21 @@
-"""Texts as arrays of code points, for work on many characters at once."""
+"""Small helpers on texts: words, and code points as arrays for work on many characters at once."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+#: What parts words: ASCII white space.
+WORD_BREAKS = " \t\n\v\f\r"
+
+
+def count_words(text: Column) -> Column:
+    """How many runs of anything but ASCII white space a text has; 0 for NULL."""
+    marks = F.regexp_replace(F.btrim(text, F.lit(WORD_BREAKS)), r"[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+", "w")
+    return F.coalesce(F.length(marks), F.lit(0)).cast("long")
 
 
 def code_points(text: str) -> np.ndarray:
