@@ -135,6 +135,19 @@ def test_leaks_are_found_through_edits_and_clean_texts_left(spark):
     assert contamination.without_leaks(table, benchmark.limit(0)).count() == len(rows)
 
 
+def test_repetitive_texts_hold_repetitive_items(spark):
+    benchmark = spark.createDataFrame([(i, "0" * 200) for i in range(10)] + [(10, "01 " * 60)], "item_id long, text string")
+    table = documents(spark, [(1, "0" * 40_000), (2, "0 1" * 9_000), (3, "1" * 9_000), (4, "words " + "0" * 150)])
+    found = {(r.doc_id, r.item_id) for r in contamination.find_leaks(table, benchmark).collect()}
+    assert found == {(doc, item) for doc in (1, 4) for item in range(10)}
+
+
+def test_no_line_of_a_document_is_shuffled_for_licences(spark):
+    found = licences.find_licences(documents(spark, [(1, "a\nb")]), licences.known_licences(spark))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
 def test_licences_match_whole_texts_and_lines(spark):
     mit = LICENCES["MIT"]
     rows = [(1, "Copyright (c) 2020 A. Writer\n\n" + mit.upper().replace("\n", " ")), (2, f"{mit} More."), (3, None), (4, ""),

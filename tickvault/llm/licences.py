@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault.llm.licence_texts import all_wordings
+from tickvault.operators.joins import bounded_join
 
 #: What makes no difference between two copies: white space, punctuation and typographic signs.
 SIGNS = " \t\n\r\f\v\u00a0!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~“”„‘’‚«»‹›–—‑…•·©®™"
@@ -76,7 +77,9 @@ def find_licences(documents: DataFrame, known: DataFrame) -> DataFrame:
     digests = licence_digests(known)
     # Few texts begin as a licence does, and only those are levelled out and hashed as a whole.
     # The digest is never NULL, else Spark would hash every text to drop NULLs before the first join.
-    likely = (units.select("doc_id", "line", without_copyright(F.col("unit")).alias("plain"))
-              .withColumn("head", head(F.col("plain"))).join(digests.select("head").distinct(), "head", "left_semi"))
-    return (likely.select("doc_id", "line", F.coalesce(F.md5(canonical(F.col("plain"))), F.lit("")).alias("digest"))
-            .join(digests, "digest").select("doc_id", "licence", "line"))
+    # The digests are counted before they go to every task, so no line of a document is shuffled.
+    begun = (units.select("doc_id", "line", without_copyright(F.col("unit")).alias("plain"))
+             .withColumn("head", head(F.col("plain"))))
+    likely = bounded_join(begun, digests.select("head").distinct(), "head", "left_semi")
+    hashed = likely.select("doc_id", "line", F.coalesce(F.md5(canonical(F.col("plain"))), F.lit("")).alias("digest"))
+    return bounded_join(hashed, digests, "digest").select("doc_id", "licence", "line")
