@@ -1,13 +1,16 @@
 """The warehouse upsert, staging, publishing and reads."""
 
 import datetime as dt
+import pathlib
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from tickvault import schemas
 from tickvault.operators import analytics, cleaning
 from tickvault.plans import daily
+from tickvault.plans.journal import Journal
 from tickvault.plans.warehouse import Warehouse, table_read
 from tickvault.sources import tables
 
@@ -45,17 +48,95 @@ def test_upsert_replaces_keys_and_keeps_others(spark, wh):
     assert core_rows(wh) == expected
 
 
-def test_upsert_after_a_crash_in_the_swap_loses_no_row(spark, wh):
-    """A run dies after its swap removed a year; the next one, on a new object, restores it first."""
+class Crash(Exception):
+    """Stands for the death of a run."""
+
+
+def dies(*args, **kwargs):
+    raise Crash
+
+
+#: Where a run can die once its years are written.
+MOMENTS = {"before the entry": (Journal, "add"), "before the table is pointed": (Warehouse, "_point")}
+
+
+@pytest.mark.parametrize("moment", MOMENTS)
+def test_upsert_after_a_crash_loses_no_row(spark, wh, monkeypatch, moment):
+    """A run dies; every year stays readable, and the next run, on a new object, ends as if nothing had happened."""
     wh.load_core(prices(spark, [("AAA", D(2023, 6, 1), 9.0, 5), ("AAA", D(2024, 1, 2), 10.0, 100)], OLD))
-    wh.stage_merge(prices(spark, [("AAA", D(2024, 1, 3), 11.0, 1)], NEW))
-    spark.sql(f"ALTER TABLE {wh.core_table} DROP PARTITION (trade_year = 2024)")
-    assert [r[2] for r in core_rows(wh)] == [9.0]
+    before = core_rows(wh)
+    with monkeypatch.context() as patched, pytest.raises(Crash):
+        patched.setattr(*MOMENTS[moment], dies)
+        wh.prices_upsert(prices(spark, [("AAA", D(2024, 1, 3), 11.0, 1), ("AAA", D(2023, 6, 1), 8.0, 5)], NEW))
+    assert core_rows(wh) == before
     again = Warehouse(spark, wh.root, prefix=wh.prefix).init()
-    again.prices_upsert(prices(spark, [("BBB", D(2024, 1, 4), 7.0, 2)], NEW))
-    assert [r[:3] for r in core_rows(again)] == [
-        ("AAA", D(2023, 6, 1), 9.0), ("AAA", D(2024, 1, 2), 10.0), ("AAA", D(2024, 1, 3), 11.0), ("BBB", D(2024, 1, 4), 7.0)]
-    assert again.finish_merges() == 0
+    entered = moment != "before the entry"
+    assert [r[2] for r in core_rows(again)] == ([8.0, 10.0, 11.0] if entered else [9.0, 10.0])
+    again.prices_upsert(prices(spark, [("AAA", D(2024, 1, 3), 11.0, 1), ("BBB", D(2024, 1, 4), 7.0, 2)], NEW))
+    assert [r[:3] for r in core_rows(again)] == [("AAA", D(2023, 6, 1), 8.0 if entered else 9.0), ("AAA", D(2024, 1, 2), 10.0),
+                                                 ("AAA", D(2024, 1, 3), 11.0), ("BBB", D(2024, 1, 4), 7.0)]
+
+
+def test_core_is_found_again_without_its_catalog(spark, wh):
+    """A new application whose catalog knows nothing finds every year where the last run left it."""
+    for close in (1.0, 2.0, 3.0):
+        wh.prices_upsert(prices(spark, [("AAA", D(2022, 6, 1), close, 5), ("AAA", D(2023 + int(close), 1, 2), close, 1)], NEW))
+    other = Warehouse(spark, wh.root, prefix=f"t{uuid.uuid4().hex[:8]}_").init()
+    assert core_rows(other) == core_rows(wh) and [r[2] for r in core_rows(other)] == [3.0, 1.0, 2.0, 3.0]
+
+
+def test_each_year_is_written_once(spark, wh):
+    wh.load_core(prices(spark, [("AAA", D(year, 6, 1), 9.0, 5) for year in (2022, 2023, 2024)], OLD))
+    folder = pathlib.Path(wh.root, "core", "stock_prices")
+    stored = {p: p.stat().st_mtime_ns for p in folder.rglob("*.parquet")}
+    wh.prices_upsert(prices(spark, [("AAA", D(2024, 6, 2), 9.5, 5)], NEW))
+    now = {p: p.stat().st_mtime_ns for p in folder.rglob("*.parquet")}
+    assert stored.items() <= now.items() and [p.parent.name for p in now.keys() - stored.keys()] == ["trade_year=2024"]
+
+
+def plain_log(spark, core, raw):
+    """What each landing day does to a set of keys."""
+    keys, log = set(core), []
+    for day in sorted({r.landed_at.date() for r in raw.select("landed_at").distinct().collect()}):
+        landed = raw.filter(F.to_date("landed_at") == F.lit(day))
+        clean = {(r.ticker, r.trade_date) for r in cleaning.history_clean(landed, NEW).select("ticker", "trade_date").collect()}
+        inserted = len(clean - keys)
+        keys |= clean
+        log.append((day, landed.count(), len(clean), inserted, len(clean) - inserted, len(keys)))
+    return log
+
+
+def test_replayed_runs_leave_the_same_log_after_crashes(spark, tmp_path, sf001, monkeypatch):
+    core = tables.stock_prices(spark, sf001)
+    raw = tables.raw_history(spark, sf001)
+    # A day made up for the test, with nothing but a row without a close.
+    junk = spark.createDataFrame([(10**9, dt.datetime(2026, 3, 5, 23, tzinfo=dt.timezone.utc) - dt.timedelta(days=30), "AAA", "2026-02-02",
+                                   "1", "1", "1", "n/a", None, "1", None, None)], schemas.RAW_HISTORY)
+    raw = raw.unionByName(junk)
+
+    def warehouse(name):
+        found = Warehouse(spark, str(tmp_path / name), prefix=f"t{uuid.uuid4().hex[:8]}_").init()
+        found.load_core(core)
+        return found
+
+    calm, shaken = warehouse("calm"), warehouse("shaken")
+    log = [tuple(r) for r in daily.replay_daily_runs(calm, raw, NEW).collect()]
+    assert log == plain_log(spark, [(r.ticker, r.trade_date) for r in core.select("ticker", "trade_date").collect()], raw)
+    assert log[0][1:5] == (1, 0, 0, 0)
+    for moment in MOMENTS.values():
+        calls = []
+        whole = getattr(*moment)
+
+        def dies_later(*args, **kwargs):
+            calls.append(args)
+            return dies() if len(calls) == 2 else whole(*args, **kwargs)
+
+        with monkeypatch.context() as patched, pytest.raises(Crash):
+            patched.setattr(*moment, dies_later)
+            daily.replay_daily_runs(shaken, raw, NEW)
+        shaken = Warehouse(spark, shaken.root, prefix=f"t{uuid.uuid4().hex[:8]}_")
+    assert [tuple(r) for r in daily.replay_daily_runs(shaken, raw, NEW).collect()] == log
+    assert core_rows(shaken) == core_rows(calm)
 
 
 def test_daily_job_is_rerunnable(spark, wh, sf001):

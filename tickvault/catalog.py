@@ -328,6 +328,12 @@ def daily_batch_job(spark, folder, as_of: dt.date = history.DEFAULT_AS_OF, run_t
     return daily.daily_batch_job(wh, _raw(spark, folder), run_ts or cleaning.utc_now(), as_of).summary
 
 
+def daily_runs_replay(spark, folder, run_ts=None):
+    """The log of the daily loads, replayed one landing day at a time over the folder's core table."""
+    wh = _warehouse(spark, folder)
+    return daily.replay_daily_runs(wh, _raw(spark, folder), run_ts or cleaning.utc_now())
+
+
 def wide_ingest_job(spark, folder, tickers=None, run_ts=None):
     """The core table after upserting the wide download."""
     wh = _warehouse(spark, folder)

@@ -14,11 +14,15 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickvault.operators import cleaning
 from tickvault.plans.warehouse import Warehouse
 from tickvault.sources import history
 
+#: Names the scheduled daily load in the journal.
+DAILY = "daily"
+
 
 @dataclass
 class RunResult:
@@ -30,16 +34,16 @@ class RunResult:
     summary: DataFrame | None = None
 
 
-def stage_batch(wh: Warehouse, cleaned: DataFrame) -> tuple[DataFrame, int]:
+def stage_batch(wh: Warehouse, cleaned: DataFrame) -> DataFrame:
     """Guard, then replace staging with the cleaned batch.
 
-    Returns the staged table, which is the batch from here on (reading it
-    back also cuts the cleaning lineage), and its row count.
+    Returns the staged table, which is the batch from here on; reading it
+    back also cuts the cleaning lineage.
     """
     cleaned = cleaned.persist()
     try:
-        n = cleaning.nonempty_guard(cleaned)
-        return wh.staging_replace(cleaned), n
+        cleaning.nonempty_guard(cleaned)
+        return wh.staging_replace(cleaned)
     finally:
         cleaned.unpersist()
 
@@ -54,23 +58,23 @@ def staging_job(wh: Warehouse, raw: DataFrame, run_ts: dt.datetime,
                 as_of: dt.date = history.DEFAULT_AS_OF) -> DataFrame:
     """Replace staging with this run's cleaned batch; return it read back."""
     wh.init()
-    return stage_batch(wh, window_batch(raw, run_ts, as_of))[0]
+    return stage_batch(wh, window_batch(raw, run_ts, as_of))
 
 
 def upsert_job(wh: Warehouse, raw: DataFrame, run_ts: dt.datetime,
                as_of: dt.date = history.DEFAULT_AS_OF) -> RunResult:
     """Clean the look-back window, stage it and upsert it into core."""
     wh.init()
-    staged, n = stage_batch(wh, window_batch(raw, run_ts, as_of))
-    return RunResult(staged, wh.prices_upsert(staged, n))
+    staged = stage_batch(wh, window_batch(raw, run_ts, as_of))
+    return RunResult(staged, wh.prices_upsert(staged))
 
 
 def daily_batch_job(wh: Warehouse, raw: DataFrame, run_ts: dt.datetime,
                     as_of: dt.date = history.DEFAULT_AS_OF, symbols: Iterable[str] | None = None) -> RunResult:
     """Initialise, ingest the look-back window of landed extracts, publish."""
     wh.init()
-    staged, n = stage_batch(wh, window_batch(raw, run_ts, as_of, symbols))
-    affected = wh.prices_upsert(staged, n)
+    staged = stage_batch(wh, window_batch(raw, run_ts, as_of, symbols))
+    affected = wh.prices_upsert(staged)
     wh.publish_analytics(run_ts, with_counts=False)
     return RunResult(staged, affected, wh.summary())
 
@@ -84,8 +88,8 @@ def wide_ingest_job(wh: Warehouse, wide: DataFrame, tickers: Iterable[str], run_
     wh.init()
     bars = history.wide_to_bars(history.history_unpivot(wide, tickers))
     cleaned = cleaning.history_stamp(cleaning.history_require_close(bars), run_ts)
-    staged, n = stage_batch(wh, cleaned)
-    affected = wh.prices_upsert(staged, n)
+    staged = stage_batch(wh, cleaned)
+    affected = wh.prices_upsert(staged)
     return RunResult(staged, affected)
 
 
@@ -96,11 +100,37 @@ def history_backfill(wh: Warehouse, raw: DataFrame, run_ts: dt.datetime) -> RunR
     the extracts one by one in landing order.
     """
     wh.init()
-    staged, n = stage_batch(wh, cleaning.history_clean(raw, run_ts))
-    affected = wh.prices_upsert(staged, n)
+    staged = stage_batch(wh, cleaning.history_clean(raw, run_ts))
+    affected = wh.prices_upsert(staged)
     return RunResult(staged, affected)
 
 
+def replay_daily_runs(wh: Warehouse, raw: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Run the daily load once for each UTC date on which extracts landed, in order; return the log of these runs.
+
+    A run's batch is all that landed on its date. A run without a usable row
+    writes nothing, is logged and doesn't stop the next one. Runs that the
+    journal knows are done and not repeated. So the whole replay can be started
+    again after a crash, in another session too, and leaves the same core and log.
+    """
+    wh.init()
+    landed = raw.groupBy(F.to_date("landed_at").alias("run_date")).count()
+    done = wh.journal.entries().filter(F.col("run") == DAILY).select("run_date")
+    # One row per calendar day at most.
+    for run_date, rows in landed.join(F.broadcast(done), "run_date", "left_anti").orderBy("run_date").collect():
+        about = {"run": DAILY, "run_date": run_date.isoformat(), "landed_rows": rows}
+        day = F.lit(run_date).cast("timestamp")
+        extracts = raw.filter((F.col("landed_at") >= day) & (F.col("landed_at") < day + F.expr("INTERVAL 1 DAY")))
+        try:
+            staged = stage_batch(wh, cleaning.history_clean(extracts, run_ts))
+        except cleaning.EmptyBatchError:
+            wh.note_run(**about)
+            continue
+        wh.prices_upsert(staged, **about)
+    return (wh.journal.entries().filter(F.col("run") == DAILY)
+            .select("run_date", "landed_rows", "clean_rows", "inserted_rows", "updated_rows", "core_rows").orderBy("run_date"))
+
+
 # Expected-result SQL (DuckDB) for the jobs' results, without the run's own
 # timestamps (ingested_at, refreshed_at); used by the tests.
 def _jobs_sql():

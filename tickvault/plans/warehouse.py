@@ -7,17 +7,17 @@ years its batch touches and a ticker filter skips row groups by their
 statistics. A year of daily bars for a whole market is a few gigabytes at
 most, a healthy partition; months would make many small files.
 
-Parquet enforces no key, so the upsert maintains ``(ticker, trade_date)``:
-it merges the batch with the touched years of core into a scratch
-folder, then swaps those years in with a dynamic partition overwrite. The
-scratch output is kept until the swap succeeds, so a failed swap is redone
-from it. The swap is not atomic across years and assumes one writer.
+Parquet enforces no key, so the upsert maintains ``(ticker, trade_date)``. It
+merges the batch with the touched years and writes each of them once, beside
+the copy in use: every year has two places that take turns. An entry in the
+journal then makes all new copies count at once, and the table's partitions are
+pointed at them. A run that dies before its entry leaves core as it was; one that
+dies after it is finished by the next ``init`` or upsert. One writer is assumed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,10 +25,15 @@ from pyspark.sql.types import StructType
 
 from tickvault import schemas
 from tickvault.operators import analytics
-from tickvault.session import prepare
+from tickvault.plans.journal import Journal
+from tickvault.session import hadoop_files, prepare
 
 LAYERS = ("staging", "core", "analytics", "realtime")
 YEAR = "trade_year"
+#: Which of a year's two places a copy lies in.
+COPY = "copy"
+#: Table property: the number of the last run whose years the partitions point at.
+POINTED = "tickvault.run"
 
 _PRICE_DDL = """ticker STRING, trade_date DATE, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE,
   adj_close DOUBLE, volume BIGINT, ingested_at TIMESTAMP"""
@@ -69,21 +74,10 @@ def _cluster(df: DataFrame) -> DataFrame:
     return df.hint("rebalance", YEAR).sortWithinPartitions(YEAR, "ticker", "trade_date")
 
 
-#: Marks a merge whose years are all in core.
-APPLIED = "_APPLIED"
-
-
-def hadoop_files(spark: SparkSession, path: str):
-    """The cluster's file system for a path, and the path in its terms."""
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
-
-
 def hadoop_delete(spark: SparkSession, path: str) -> None:
     """Delete a folder this job created, through the cluster's file system."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+    files, target = hadoop_files(spark, path)
+    files.delete(target, True)
 
 
 class Warehouse:
@@ -96,8 +90,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         self.spark = prepare(spark)
         self.root = root.rstrip("/")
-        self._own_merges: set[str] = set()
         self.prefix = prefix
+        self.journal = Journal(spark, f"{self.root}/runs")
 
     # Names ---------------------------------------------------------------
     def db(self, layer: str) -> str:
@@ -123,7 +117,7 @@ class Warehouse:
 
     # Layers and tables ---------------------------------------------------
     def init(self) -> "Warehouse":
-        """Create the four layers and the typed tables if they are missing."""
+        """Create the four layers and the typed tables if they are missing; finish an upsert that was cut short."""
         sql = self.spark.sql
         for layer in LAYERS:
             sql(f"CREATE DATABASE IF NOT EXISTS {self.db(layer)} LOCATION '{self.location(layer)}'")
@@ -134,6 +128,7 @@ class Warehouse:
                 USING parquet PARTITIONED BY (day) LOCATION '{self.location('realtime')}/ohlc_1min'""")
         sql(f"""CREATE TABLE IF NOT EXISTS {self.db('realtime')}.live_quotes ({_QUOTES_DDL})
                 USING parquet LOCATION '{self.location('realtime')}/live_quotes'""")
+        self._settle()
         return self
 
     def core(self) -> DataFrame:
@@ -143,22 +138,53 @@ class Warehouse:
     def _with_year(self, df: DataFrame) -> DataFrame:
         return df.select(*schemas.PRICE_COLUMNS).withColumn(YEAR, F.year("trade_date"))
 
-    def _dynamic_overwrite(self) -> None:
-        # An overwrite of core must replace only the years it writes; in
-        # static mode it would drop every other year.
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-
-    def _write_core(self, df: DataFrame) -> None:
-        """Overwrite the years present in ``df``, sorted by ticker and date."""
-        self._dynamic_overwrite()
-        ordered = (self._with_year(df) if YEAR not in df.columns else df)
-        ordered = _cluster(ordered)
-        cols = [*schemas.PRICE_COLUMNS, YEAR]
-        ordered.select(*cols).write.mode("overwrite").insertInto(self.core_table)
+    def _place(self, year: int | str, copy: int) -> str:
+        return f"{self.location('core')}/stock_prices/{COPY}={copy}/{YEAR}={year}"
+
+    def _point(self, number: int, new: dict[str, int], stored: dict[str, int]) -> None:
+        """Let the table's partitions be these copies of ``new`` and of already ``stored`` years, as run ``number`` left them."""
+        if new:
+            places = " ".join(f"PARTITION ({YEAR}={y}) LOCATION '{self._place(y, c)}'" for y, c in new.items())
+            self.spark.sql(f"ALTER TABLE {self.core_table} ADD IF NOT EXISTS {places}")
+        for year, copy in stored.items():
+            self.spark.sql(f"ALTER TABLE {self.core_table} PARTITION ({YEAR}={year}) SET LOCATION '{self._place(year, copy)}'")
+        self.spark.sql(f"ALTER TABLE {self.core_table} SET TBLPROPERTIES ('{POINTED}' = '{number}')")
+
+    def _settle(self) -> tuple[int, dict]:
+        """The last recorded run, after making sure that the table shows what it left."""
+        number, entry = self.journal.last()
+        shown = {r.key: r.value for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.core_table}").collect()}.get(POINTED, "0")
+        if int(shown) != number:
+            self._point(number, entry["years"], entry["years"])
+        return number, entry
+
+    def _replace_years(self, settled: tuple[int, dict], rows: DataFrame, years: list[int], **about) -> dict:
+        """Write ``rows`` as the whole of ``years``, record it with ``about`` and show it; return what was recorded.
+
+        Rows are counted from file footers, before and after. Rows that were not
+        there before count as inserted, and the other ``clean_rows`` as updated.
+        """
+        number, last = settled
+        known = last.get("years", {})
+        copies = {str(year): 1 - known.get(str(year), 1) for year in years}
+        stored, touched = self.spark.table(self.core_table).agg(F.count(F.lit(1)), F.count_if(F.col(YEAR).isin(years))).head()
+        first = [int(year) for year, copy in copies.items() if copy == 0]
+        (_cluster(rows).withColumn(COPY, F.when(F.col(YEAR).isin(first), 0).otherwise(1))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(COPY, YEAR)
+         .parquet(f"{self.location('core')}/stock_prices"))
+        written = self.spark.read.schema(_PRICE_DDL).parquet(*(self._place(*place) for place in copies.items())).count() if copies else 0
+        inserted = written - touched
+        entry = {"clean_rows": written, **about, "inserted_rows": inserted, "core_rows": stored + inserted,
+                 "years": known | copies}
+        entry["updated_rows"] = entry["clean_rows"] - inserted
+        self.journal.add(number + 1, entry)
+        self._point(number + 1, {y: c for y, c in copies.items() if y not in known}, {y: c for y, c in copies.items() if y in known})
+        return entry
 
     def load_core(self, prices: DataFrame) -> None:
         """Initial load of an existing price table into core."""
-        self._write_core(prices)
+        rows = self._with_year(prices)
+        self._replace_years(self._settle(), rows, [r[0] for r in rows.select(YEAR).distinct().collect()], run="load")
 
     # Staging -------------------------------------------------------------
     def staging_replace(self, batch: DataFrame) -> DataFrame:
@@ -169,68 +195,28 @@ class Warehouse:
         return self.spark.table(self.staging_table)
 
     # Upsert --------------------------------------------------------------
-    def stage_merge(self, batch: DataFrame) -> str:
-        """Merge ``batch`` into the years of core it touches; write the
-        result to a scratch folder and return that folder.
+    def prices_upsert(self, batch: DataFrame, **about) -> int:
+        """Upsert a cleaned batch (unique keys, non-NULL close) into core; return the rows inserted plus updated.
 
         A batch key takes all batch values, NULLs included; keys only in core
         keep their rows; nothing is deleted. The year list is bounded by the
         calendar, so it is collected to restrict the core scan to the touched
-        partitions.
+        partitions. ``about`` goes into the run's journal entry.
         """
+        settled = self._settle()
         staged = self._with_year(batch)
-        years = [r[0] for r in staged.select(YEAR).distinct().collect()]
-        existing = self.spark.table(self.core_table).filter(F.col(YEAR).isin(years))
+        rows = dict(staged.groupBy(YEAR).count().collect())
+        existing = self.spark.table(self.core_table).filter(F.col(YEAR).isin([*rows]))
         kept = existing.join(staged.select("ticker", "trade_date"), ["ticker", "trade_date"], "left_anti")
         merged = kept.select(*schemas.PRICE_COLUMNS, YEAR).unionByName(staged)
-        scratch = f"{self.root}/_merge/{uuid.uuid4().hex}"
-        _cluster(merged).write.partitionBy(YEAR).parquet(scratch)
-        self._own_merges.add(scratch)
-        return scratch
-
-    def apply_merge(self, scratch: str) -> None:
-        """Swap the merged years into core, then mark the scratch folder as applied.
-
-        Safe to repeat with the same folder if an earlier attempt failed. Only
-        a folder that this object wrote is deleted afterwards.
-        """
-        merged = self.spark.read.parquet(scratch)
-        self._dynamic_overwrite()
-        merged.select(*schemas.PRICE_COLUMNS, YEAR).write.mode("overwrite").insertInto(self.core_table)
-        files, path = hadoop_files(self.spark, f"{scratch}/{APPLIED}")
-        files.create(path, True).close()
-        if scratch in self._own_merges:
-            hadoop_delete(self.spark, scratch)
-            self._own_merges.discard(scratch)
-
-    def finish_merges(self) -> int:
-        """Apply merges that were written in full but never marked as applied; return how many.
-
-        A run that dies while years are being swapped leaves its merge behind,
-        and core may lack a year until the merge is applied again. Partly
-        written merges never reached core and are left alone.
-        """
-        files, path = hadoop_files(self.spark, f"{self.root}/_merge")
-        if not files.exists(path):
-            return 0
-        child = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        left = [s for s in files.listStatus(path) if files.exists(child(s.getPath(), "_SUCCESS"))
-                and not files.exists(child(s.getPath(), APPLIED))]
-        for status in sorted(left, key=lambda s: s.getModificationTime()):
-            self.apply_merge(status.getPath().toString())
-        return len(left)
-
-    def prices_upsert(self, batch: DataFrame, rows: int | None = None) -> int:
-        """Upsert a cleaned batch (unique keys, non-NULL close) into core.
-
-        Returns the rows inserted plus updated: every batch row is one or
-        the other, so it is the batch's row count (``rows`` when the caller
-        already counted it).
-        """
-        self.finish_merges()
-        affected = batch.count() if rows is None else rows
-        self.apply_merge(self.stage_merge(batch))
-        return affected
+        return self._replace_years(settled, merged, [*rows], clean_rows=sum(rows.values()), **about)["clean_rows"]
+
+    def note_run(self, **about) -> None:
+        """Record a run that wrote nothing to core."""
+        number, last = self._settle()
+        self.journal.add(number + 1, {"clean_rows": 0, "inserted_rows": 0, "updated_rows": 0, **about,
+                                      "core_rows": last.get("core_rows", 0), "years": last.get("years", {})})
+        self._point(number + 1, {}, {})
 
     # Analytics -----------------------------------------------------------
     def publish_analytics(self, run_ts: dt.datetime, with_counts: bool = True) -> DataFrame | None:
