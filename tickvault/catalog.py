@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tickvault import schemas
 from tickvault.operators import analytics, cleaning, microbatch, reports, serving, ticks, trades, universe
-from tickvault.plans import daily
+from tickvault.plans import daily, dashboard
 from tickvault.plans.warehouse import Warehouse
 from tickvault.plans.warehouse import table_read as read_table
 from tickvault.session import materialize, prepare, run_dir
@@ -348,6 +348,15 @@ def analytics_publish(spark, folder, run_ts=None):
     return wh.publish_analytics(run_ts or cleaning.utc_now())
 
 
+def dashboard_pages(spark, folder, run_ts=None):
+    """Every ticker's dashboard page, read from tables published over the folder's prices and feed."""
+    wh = _warehouse(spark, folder)
+    wh.publish_analytics(run_ts or cleaning.utc_now(), with_counts=False)
+    batched = materialize(_batched_ticks(spark, folder), "ticks")
+    wh.publish_live(microbatch.ohlc_merge(batched), microbatch.live_quotes_upsert(batched))
+    return dashboard.refresh_pages(wh)
+
+
 def ticker_summary(spark, folder, run_ts=None):
     """The summary over the folder's core table, written as a table and
     read back in order."""

@@ -65,6 +65,24 @@ def intraday_tails(bars: DataFrame, n: int = TAIL_BARS) -> DataFrame:
             .filter(F.col("_rn") <= n).drop("_rn").orderBy("ticker", "minute_ts"))
 
 
+def dashboard_pages(summary: DataFrame, daily: DataFrame, quotes: DataFrame, bars: DataFrame) -> DataFrame:
+    """One page per ticker of ``summary``: its figures, daily charts, live quote and intraday line.
+
+    ``daily`` is the daily analytics with prices. The days of a ticker come
+    from a window over it, so they are put together where they are, without
+    another shuffle. A ticker without a quote has no live price, and one without
+    bars an empty intraday line.
+    """
+    chart = F.struct("trade_date", "open", "high", "low", "close", "ma_7", "ma_30", "daily_return_pct")
+    charts = daily.groupBy("ticker").agg(F.sort_array(F.collect_list(chart)).alias("daily"))
+    lines = (intraday_tails(bars).groupBy("ticker")
+             .agg(F.sort_array(F.collect_list(F.struct("minute_ts", "close"))).alias("intraday")))
+    live = quotes.select("ticker", F.col("price").alias("live_price"), F.col("change_pct").alias("live_change_pct"))
+    return (charts.join(summary, "ticker").join(live, "ticker", "left").join(lines, "ticker", "left")
+            .select("ticker", "last_close", "period_return_pct", "volatility_30d", "avg_volume", "live_price", "live_change_pct",
+                    "daily", F.coalesce("intraday", F.array().cast(lines.schema["intraday"].dataType)).alias("intraday")))
+
+
 CANDLE_SERIES_SQL = """
 SELECT trade_date, open, high, low, close FROM stock_prices WHERE ticker = 'ZQRV' ORDER BY trade_date
 """

@@ -42,27 +42,27 @@ _OHLC_DDL = """ticker STRING, minute_ts TIMESTAMP, open DOUBLE, high DOUBLE, low
 _QUOTES_DDL = """ticker STRING, price DOUBLE, prev_price DOUBLE, change_pct DOUBLE, volume BIGINT,
   quote_ts TIMESTAMP, updated_at TIMESTAMP"""
 
-# The three analytics views, in Spark SQL over the core table. They compute
-# what analytics.daily_returns, moving_averages and volatility compute.
+# The analytics views, in Spark SQL over the core table. One computes all that
+# analytics.daily_metrics does, and the others pick their columns; window functions
+# that a reader doesn't ask for are not run.
 _RND = "CAST(round(CAST({x} AS DECIMAL(38,9)), {n}) AS DOUBLE)"
 _W = "PARTITION BY ticker ORDER BY trade_date"
-DAILY_RETURNS_VIEW = f"""
-SELECT ticker, trade_date, close, prev_close,
-       {_RND.format(x="(try_divide(close, prev_close) - 1) * 100", n=3)} AS daily_return_pct
-FROM (SELECT ticker, trade_date, close, lag(close) OVER ({_W}) AS prev_close FROM {{core}})
-"""
-MOVING_AVERAGES_VIEW = f"""
-SELECT ticker, trade_date, close,
-       {_RND.format(x=f"avg(close) OVER ({_W} ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)", n=2)} AS ma_7,
-       {_RND.format(x=f"avg(close) OVER ({_W} ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)", n=2)} AS ma_30
-FROM {{core}}
-"""
-VOLATILITY_VIEW = f"""
-SELECT ticker, trade_date, daily_return_pct,
+DAILY_METRICS_VIEW = f"""
+SELECT ticker, trade_date, open, high, low, close, prev_close, daily_return_pct,
+       {_RND.format(x="mean_7", n=2)} AS ma_7, {_RND.format(x="mean_30", n=2)} AS ma_30,
        {_RND.format(x=f"stddev_samp(daily_return_pct) OVER ({_W} ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)", n=3)}
          AS volatility_30d
-FROM {{daily_returns}}
+FROM (SELECT *, {_RND.format(x="(try_divide(close, prev_close) - 1) * 100", n=3)} AS daily_return_pct
+      FROM (SELECT *, lag(close) OVER ({_W}) AS prev_close,
+                   avg(close) OVER ({_W} ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS mean_7,
+                   avg(close) OVER ({_W} ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS mean_30
+            FROM {{core}}))
 """
+VIEWS = {
+    "daily_returns": "ticker, trade_date, close, prev_close, daily_return_pct",
+    "moving_averages": "ticker, trade_date, close, ma_7, ma_30",
+    "volatility": "ticker, trade_date, daily_return_pct, volatility_30d",
+}
 
 
 def _cluster(df: DataFrame) -> DataFrame:
@@ -218,21 +218,26 @@ class Warehouse:
                                       "core_rows": last.get("core_rows", 0), "years": last.get("years", {})})
         self._point(number + 1, {}, {})
 
+    # Live tables ---------------------------------------------------------
+    def publish_live(self, bars: DataFrame, quotes: DataFrame) -> None:
+        """Replace the live quotes, and the one-minute bars of the days in ``bars``."""
+        realtime = self.db("realtime")
+        days = bars.select(*schemas.OHLC_1MIN.fieldNames(), F.to_date("minute_ts").alias("day")).hint("rebalance", "day")
+        days.write.mode("overwrite").insertInto(f"{realtime}.ohlc_1min")
+        quotes.select(*schemas.LIVE_QUOTES.fieldNames()).write.mode("overwrite").insertInto(f"{realtime}.live_quotes")
+
     # Analytics -----------------------------------------------------------
     def publish_analytics(self, run_ts: dt.datetime, with_counts: bool = True) -> DataFrame | None:
-        """Replace the three analytics views and rebuild the summary table.
+        """Replace the analytics views and rebuild the summary table.
 
         Returns one row per published object with its row count, or nothing
         when ``with_counts`` is off (counting runs every view once).
         """
         sql = self.spark.sql
-        core = self.core_table
-        sql(f"CREATE OR REPLACE VIEW {self.view('daily_returns')} AS "
-            + DAILY_RETURNS_VIEW.format(core=core))
-        sql(f"CREATE OR REPLACE VIEW {self.view('moving_averages')} AS "
-            + MOVING_AVERAGES_VIEW.format(core=core))
-        sql(f"CREATE OR REPLACE VIEW {self.view('volatility')} AS "
-            + VOLATILITY_VIEW.format(daily_returns=self.view("daily_returns")))
+        metrics = self.view("daily_metrics")
+        sql(f"CREATE OR REPLACE VIEW {metrics} AS {DAILY_METRICS_VIEW.format(core=self.core_table)}")
+        for name, columns in VIEWS.items():
+            sql(f"CREATE OR REPLACE VIEW {self.view(name)} AS SELECT {columns} FROM {metrics}")
         summary = analytics.ticker_summary(self.core(), run_ts)
         (summary.write.mode("overwrite")
          .option("path", f"{self.location('analytics')}/ticker_summary")
@@ -241,7 +246,7 @@ class Warehouse:
             return None
         rows = [
             ("analytics", name, "view", self.spark.table(self.view(name)).count())
-            for name in ("daily_returns", "moving_averages", "volatility")
+            for name in VIEWS
         ]
         rows.append(("analytics", "ticker_summary", "table", self.spark.table(self.summary_table).count()))
         return self.spark.createDataFrame(rows, "layer string, object_name string, kind string, row_count bigint")

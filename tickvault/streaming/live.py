@@ -233,12 +233,8 @@ class LiveSink:
         """Write the stored bars, of ``days`` or all, and the quotes into the warehouse's
         ``realtime.ohlc_1min`` and ``realtime.live_quotes`` tables."""
         warehouse.init()
-        realtime = warehouse.db("realtime")
-        bars = self.bars().withColumn("day", F.to_date("minute_ts"))
-        if days is not None:
-            bars = bars.filter(F.col("day").isin(days))
-        bars.hint("rebalance", "day").write.mode("overwrite").insertInto(f"{realtime}.ohlc_1min")
-        self.quotes().write.mode("overwrite").insertInto(f"{realtime}.live_quotes")
+        bars = self.bars()
+        warehouse.publish_live(bars if days is None else bars.filter(F.to_date("minute_ts").isin(days)), self.quotes())
 
 
 def start_live_job(messages: DataFrame, sink: LiveSink, checkpoint: str,
