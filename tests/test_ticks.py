@@ -104,6 +104,15 @@ def test_fields_of_another_type_are_null(spark):
     assert ticks.quote_event_time(ticks.valid_ticks(df)).count() == 2
 
 
+def test_only_one_whole_object_is_a_message(spark):
+    # Made-up broker payloads around a good one.
+    good = '{"ticker": "AAA", "price": 1.5, "ts": 1}'
+    bad = [f'{good} {{"x": 1}}', f"{good} junk}}", good.replace('"', "'"), f"{good}, {good}", f"{good}]", f"{good}] {good}", f"{good}, {{}}] {{}}",
+           f"{good},", "", " ", "null", "5", '"text"', "[]", f"[{good}]", "{ticker: 1}"]
+    got = [(r.reason, r.ticker, r.price, r.volume, r.ts) for r in ticks.classify(messages(spark, [*bad, f"\n {good}\t", "{}"])).orderBy("offset").collect()]
+    assert got == [("malformed", None, None, None, None)] * len(bad) + [(None, "AAA", 1.5, None, 1), ("no_ticker", None, None, None, None)]
+
+
 def test_prices_are_plain_decimal_numbers(spark):
     from tickvault.functions.numeric import parse_price
 

@@ -25,7 +25,10 @@ from tickvault.functions import epoch_ms_to_ts, minute_of
 TICK_ORDER = ("ts", "partition", "offset")
 #: Milliseconds that a timestamp's microseconds can hold.
 MAX_TS = (2**63 - 1) // 1000
-_PAYLOAD_WITH_CORRUPT = T.StructType(schemas.QUOTE_PAYLOAD.fields + [T.StructField("_corrupt", T.StringType())])
+#: Stands behind each message while it is parsed; the number is no message's time.
+_MARK = -(2**63)
+#: How JSON text begins that isn't a string: a number, true, false, an array or an object.
+_NOT_TEXT = [*"-0123456789tf[{"]
 
 
 def _value_text() -> Column:
@@ -35,32 +38,28 @@ def _value_text() -> Column:
 def decode_fields(messages: DataFrame) -> DataFrame:
     """Messages with ``is_object`` and the four decoded fields added.
 
-    The typed parse records a corrupt record when the text is not valid JSON
-    or a field has the wrong type. Only for those rows, and for rows whose
-    fields all came out NULL, a second parse as a map decides whether the
-    value is a JSON object at all. The parses sit inside a one-element
-    ``inline`` so the optimizer cannot copy them into later filters: each
-    message is parsed once.
+    A value is parsed inside an array, before a mark. Only if exactly the value's
+    fields and the mark come out was it one JSON object and nothing else. The parse
+    sits inside a one-element ``inline`` so the optimizer cannot copy it into later
+    filters: each message is parsed once.
     """
     text = _value_text()
-    q = F.from_json(text, _PAYLOAD_WITH_CORRUPT, {"columnNameOfCorruptRecord": "_corrupt"})
-    parsed = F.struct(q.alias("_q"))
-    out = messages.select("*", F.inline(F.array(parsed)))
-    names = schemas.QUOTE_PAYLOAD.fieldNames()
-    clean = F.col("_q._corrupt").isNull() & F.greatest(*[F.col(f"_q.{n}").isNotNull() for n in names])
-    is_object = F.when(clean, F.lit(True)).otherwise(
-        F.coalesce(F.from_json(text, "map<string,string>").isNotNull(), F.lit(False)))
-    # The parser stops after the first object; whatever else follows makes the message malformed.
-    is_object = is_object & F.rtrim(F.translate(text, "\t\r\n", "   ")).endswith("}")
-    out = out.select("*", F.inline(F.array(F.struct(is_object.alias("is_object")))))
-    # The typed parse turns other values into text and the strings "NaN" and "Infinity" into numbers. Where a
-    # field's value begins like another type, its type is looked up; a NaN token fails that parse, and is a number.
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"ts":{_MARK}}}]')), T.ArrayType(schemas.QUOTE_PAYLOAD),
+                         {"allowSingleQuotes": "false"})
+    out = messages.select("*", F.inline(F.array(F.struct(listed.alias("_listed")))))
+    value, mark = F.get("_listed", F.lit(0)), F.get("_listed", F.lit(1))
+    is_object = F.coalesce((F.size("_listed") == 2) & value.isNotNull() & (mark["ts"] == _MARK), F.lit(False))
+    out = out.select(*messages.columns, is_object.alias("is_object"), value.alias("_q"))
+    # The typed parse turns other values into text and the strings "NaN" and "Infinity" into numbers. Only where a
+    # field came out like that is its type looked up; a NaN token fails that parse, and is a number.
     kind = lambda name: F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{name}", "variant"))
-    odd = {"ticker": text.rlike(r'"ticker"\s*+:\s*+[^"\s]') & (F.coalesce(kind("ticker"), F.lit("")) != "STRING"),
-           "price": text.rlike(r'"price"\s*+:\s*+"') & (F.coalesce(kind("price"), F.lit("STRING")) == "STRING"),
+    endless = F.isnan("_q.price") | (F.abs("_q.price") == float("inf"))
+    odd = {"ticker": F.substring("_q.ticker", 1, 1).isin(_NOT_TEXT) & text.rlike(r'"ticker"\s*+:\s*+[^"\s]')
+                     & (F.coalesce(kind("ticker"), F.lit("")) != "STRING"),
+           "price": endless & text.rlike(r'"price"\s*+:\s*+"') & (F.coalesce(kind("price"), F.lit("STRING")) == "STRING"),
            "ts": F.abs(F.col("_q.ts")) > MAX_TS}
     fields = [F.when(F.col("is_object") & ~F.coalesce(odd.get(n, F.lit(False)), F.lit(False)), F.col(f"_q.{n}")).alias(n)
-              for n in names]
+              for n in schemas.QUOTE_PAYLOAD.fieldNames()]
     return out.select(*messages.columns, "is_object", *fields)
 
 
