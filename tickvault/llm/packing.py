@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import bisect
 import functools
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +30,8 @@ SHARES = 64
 #: How byte-level BPE splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = "<|endoftext|>"
+#: Runs of Unicode white space too long for a regular expression that looks ahead.
+LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 
 
 @functools.lru_cache(maxsize=2)
@@ -39,6 +42,20 @@ def tokenizer(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
 
 
+def token_ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a whole text, whatever it holds.
+
+    A long run of white space is one unit of its own, but for its last character if more text follows.
+    """
+    ids, begin = [], 0
+    for blanks in LONG_BLANKS.finditer(text):
+        end = blanks.end() - (blanks.end() < len(text))
+        ids += encoding.encode(text[begin:blanks.start()], allowed_special="all")
+        ids += encoding._encode_single_piece(text[blanks.start():end])
+        begin = end
+    return ids + encoding.encode(text[begin:], allowed_special="all")
+
+
 def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
     """``(doc_id, piece, start, length, ids)``: every document's token ids, cut only where longer than ``capacity``.
 
@@ -53,7 +70,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = CAPA
         for batch in batches:
             rows = []
             for row, text in enumerate(batch.column("text")):
-                ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), END], "<u4")
+                ids = np.array([*token_ids(encoding, text.as_py() or ""), END], "<u4")
                 ends = range(len(ids) % capacity or capacity, len(ids) + 1, capacity) if len(ids) > capacity else [len(ids)]
                 start = 0
                 for piece, end in enumerate(ends):
