@@ -74,6 +74,20 @@ def test_nearest_rows_against_all_pairs(spark):
     assert neighbours.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_most_neighbours_are_found_though_not_every_list_is_read(spark):
+    rng = np.random.default_rng(5)
+    centres = rng.standard_normal((300, 32))
+    points = neighbours.unit(np.repeat(centres, 40, axis=0) + 1.2 * rng.standard_normal((12_000, 32)))
+    table = spark.createDataFrame([*enumerate(points.tolist())], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, F.col("vec_id") % 50 == 0, probe_share=0.5, min_probes=8).toPandas()
+    score = points[::50] @ points.T
+    score[np.arange(240), np.arange(0, 12_000, 50)] = -1
+    best = np.argsort(-score, axis=1)[:, :5]
+    hits = sum(len(set(own["vec_id"]) & set(best[query // 50])) for query, own in found.groupby("query_id"))
+    assert len(found) == 1200 and hits >= 0.9 * 1200
+    assert np.allclose(found["score"], score[found["query_id"] // 50, found["vec_id"]], atol=1e-12)
+
+
 def test_quality_tells_good_from_bad(spark, data_root):
     folder = f"{data_root}/sf0.1"
     found = jobs.document_quality(spark, folder).join(jobs.read(spark, folder, "labels").select("doc_id", "quality"), "doc_id")
@@ -104,6 +118,11 @@ def test_plan_places_every_piece_once_without_gaps():
     assert len(packing.plan_sequences({}, 100)) == 0
 
 
+def test_very_long_white_space_is_encoded():
+    encoding = packing.tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    assert packing.token_ids(encoding, "a" + " " * 2_000_000 + "b") == encoding.encode("a") + encoding.encode(" ") * 1_999_999 + encoding.encode(" b")
+
+
 def test_pieces_give_back_the_tokens(spark):
     folder = os.environ["TOKENIZER_DIR"]
     exact = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))

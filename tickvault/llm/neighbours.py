@@ -1,11 +1,12 @@
 """Approximate nearest neighbours by an adaptive scan of dimensions.
 
 Vectors are spread over lists around centroids fitted on a bounded sample. A
-query looks at its nearest lists. There the vectors, turned by a random
-rotation, are read in blocks of columns: the distance over the columns so far
-estimates the whole distance, and a hypothesis test abandons a candidate as soon
-as it is all but surely farther than the neighbours already found. What is left
-is scored exactly on the original vectors.
+query looks at its nearest lists. How near its neighbours are at least is known
+from the sample before the first list is read. In a list the vectors, turned by a
+random rotation, are read in blocks of columns: the distance over the columns so
+far estimates the whole distance, and a hypothesis test abandons a candidate as
+soon as it is all but surely farther than that. What is left is scored exactly on
+the original vectors.
 """
 
 from __future__ import annotations
@@ -26,9 +27,11 @@ MAX_LISTS = 4096
 #: Vectors, and queries, that meet in one task at most.
 BLOCK_ROWS = 8192
 #: Columns that are read before each test.
-COLUMNS = 8
+COLUMNS = 16
 #: How sure a test must be: standard deviations of the estimate that it allows for.
 CAUTION = 2.1
+#: Mixes the bits of an id before rows are dealt out by it.
+MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 @functools.lru_cache(maxsize=4)
@@ -65,31 +68,39 @@ def fit_centroids(sample: np.ndarray, lists: int, least: int, rounds: int = 12)
         centroids = np.delete(centroids, size.argmin(), axis=0)
 
 
-def adaptive_scan(query: np.ndarray, rows: np.ndarray, k: int, chunk: int = 1024) -> np.ndarray:
-    """Indices of ``rows`` that may be among the ``k`` nearest to ``query``.
+def adaptive_scan(queries: np.ndarray, rows: np.ndarray, limits: np.ndarray, k: int, chunk: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a query and a row, by index, that may be among the query's ``k`` nearest.
 
-    Both are rotated unit vectors. Each chunk of rows is read a block of columns
-    at a time; rows whose partial distance is too large for the ``k`` nearest so
-    far are given up.
+    All are rotated unit vectors. ``limits`` bounds the squared distance of each
+    query's ``k``-th neighbour and is tightened as rows are read. ``chunk`` pairs
+    are looked at together, a block of columns at a time; pairs whose partial
+    distance is too large for the limit are given up.
     """
-    width, kept, found = len(query), [], np.zeros(0)
-    for begin in range(0, len(rows), chunk):
-        block = rows[begin:begin + chunk]
-        alive, partial = np.arange(len(block)), np.zeros(len(block))
-        limit = np.partition(found, k - 1)[k - 1] if len(found) >= k else math.inf
+    width, kept, limits = queries.shape[1], [], limits.copy()
+    step = max(1, chunk // max(1, len(queries)))
+    for begin in range(0, len(rows), step):
+        block = rows[begin:begin + step]
+        partial, alive = np.zeros((len(queries), len(block))), np.ones((len(queries), len(block)), bool)
         for column in range(0, width, COLUMNS):
             end = min(width, column + COLUMNS)
-            partial = partial + ((block[alive, column:end] - query[column:end]) ** 2).sum(axis=1)
+            ours, theirs = queries[:, column:end], block[:, column:end]
+            partial += (ours**2).sum(axis=1)[:, None] + (theirs**2).sum(axis=1) - 2 * ours @ theirs.T
             slack = (1 + CAUTION / math.sqrt(end)) ** 2 if end < width else 1 + 1e-6
-            near = partial <= limit * slack * end / width + 1e-12
-            alive, partial = alive[near], partial[near]
-            if not len(alive):
-                break
-        kept.append(alive + begin)
-        found = np.concatenate([found, partial])
-        if len(found) > k:
-            found = np.partition(found, k - 1)[:k]
-    return np.concatenate(kept)
+            alive &= partial <= (limits * slack * end / width + 1e-12)[:, None]
+            near = alive.any(axis=0)
+            if not near.all():
+                # Rows that no query wants any more are not read further.
+                block, partial, alive = block[near], partial[:, near], alive[:, near]
+                rows_left = np.flatnonzero(near) if column == 0 else rows_left[near]
+            elif column == 0:
+                rows_left = np.arange(len(block))
+        query, at = np.nonzero(alive)
+        kept.append((query, rows_left[at] + begin))
+        order = np.lexsort((partial[query, at], query))
+        last = np.searchsorted(query, np.arange(len(queries))) + k - 1
+        enough = np.bincount(query, minlength=len(queries)) >= k
+        limits[enough] = np.minimum(limits[enough], partial[query, at][order][last[enough]])
+    return np.concatenate([q for q, _ in kept]), np.concatenate([r for _, r in kept])
 
 
 def usable_vectors(table: DataFrame, id_column: str, vector_column: str, *more: Column) -> DataFrame:
@@ -130,7 +141,9 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 5, id_column
     total = widths["count"]
     sample = np.array([r["vector"] for r in rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").collect()])
     lists = min(MAX_LISTS, len(sample) // 32, math.isqrt(total) // 2) or 1
-    centroids, size = fit_centroids(np.unique(sample, axis=0), lists, least=k + 1)
+    sample = np.unique(sample, axis=0)
+    centroids, size = fit_centroids(sample, lists, least=k + 1)
+    known = unit(sample)
     blocks = np.ceil(size * (total / size.sum()) / BLOCK_ROWS).astype(int)
     probes = min(len(centroids), max(min_probes, math.ceil(len(centroids) * probe_share)))
     queries_each = rows.filter("is_query").count() * probes / len(centroids)
@@ -149,7 +162,7 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 5, id_column
             fixed, other = (blocks[which], np.full(len(which), query_blocks)) if nearest == 1 else (np.full(len(which), query_blocks), blocks[which])
             again = np.repeat(np.arange(len(which)), other)
             nth = np.arange(len(again)) - np.repeat(np.cumsum(other) - other, other)
-            mine = (own[row] % fixed)[again]
+            mine = ((own[row].astype(np.uint64) * MIX >> np.uint64(33)).astype(np.int64) % fixed)[again]
             a, b = (mine, nth) if nearest == 1 else (nth, mine)
             yield frame.iloc[row[again]].assign(list=which[again], block=a, query_block=b)
 
@@ -157,26 +170,34 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 5, id_column
         return place(frames, 1)
 
     def every_probe(frames):
-        return place(frames, max(2, probes))
+        """Queries also learn how near the ``k + 1`` nearest vectors of the sample are, themselves included."""
+        return place(map(with_limit, frames), max(2, probes) if len(centroids) > 1 else 1)
+
+    def with_limit(frame: pd.DataFrame) -> pd.DataFrame:
+        if not len(frame) or len(known) <= k:
+            return frame.assign(limit=math.inf)
+        near = np.concatenate([np.partition(unit(np.stack(part)) @ known.T, -k - 1, axis=1)[:, -k - 1]
+                               for part in np.array_split(frame["vector"].to_numpy(), len(frame) // 512 + 1)])
+        return frame.assign(limit=2 - 2 * near)
 
     def scan(queries: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         if not len(queries) or not len(found):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         turn = rotation(widths["width"])
         asked, there = (unit(np.stack(x["vector"].to_numpy())) for x in (queries, found))
-        ids, parts = found["id"].to_numpy(), []
-        turned = there @ turn
-        for own, vector in zip(queries["id"], asked):
-            near = adaptive_scan(vector @ turn, turned, k + 1)
-            near = near[ids[near] != own]
-            score = there[near] @ vector
-            best = np.lexsort((ids[near], -score))[:k]
-            parts.append(pd.DataFrame({"query_id": own, "vec_id": ids[near[best]], "score": score[best]}))
-        return pd.concat(parts)
+        ids, own = found["id"].to_numpy(), queries["id"].to_numpy()
+        query, row = adaptive_scan(asked @ turn, there @ turn, queries["limit"].to_numpy() + 1e-9, k + 1)
+        other = ids[row] != own[query]
+        query, row = query[other], row[other]
+        score = np.einsum("ij,ij->i", asked[query], there[row])
+        order = np.lexsort((ids[row], -score, query))
+        query, row, score = query[order], row[order], score[order]
+        best = np.arange(len(query)) - np.searchsorted(query, query) < k
+        return pd.DataFrame({"query_id": own[query[best]], "vec_id": ids[row[best]], "score": score[best]})
 
     placed = "id long, vector array<double>, list int, block int, query_block int"
     keys = ["list", "block", "query_block"]
-    asked = rows.filter("is_query").select("id", "vector").distinct().mapInPandas(every_probe if len(centroids) > 1 else only_nearest, placed)
+    asked = rows.filter("is_query").select("id", "vector").distinct().mapInPandas(every_probe, "id long, vector array<double>, limit double, list int, block int, query_block int")
     met = asked.groupBy(*keys).cogroup(candidates.mapInPandas(only_nearest, placed).groupBy(*keys)).applyInPandas(
         scan, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
