@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickvault.llm.text import code_points
+from tickvault.llm.text import code_points, text_slices
 
 #: Characters of a q-gram, and of a window.
 Q, WINDOW = 12, 100
@@ -27,6 +27,8 @@ EDIT_SHARE = 0.06
 BLOCK_CHARS = 20_000_000
 #: Characters that are searched in one go.
 SEGMENT = 2_000_000
+#: Places of shared q-grams that are counted in one go; repetitive texts have very many.
+HITS = 2_000_000
 #: Stands between texts and occurs in no item.
 BREAK = 0xFFFFFFFF
 
@@ -68,10 +70,11 @@ def gram_hashes(codes: np.ndarray) -> np.ndarray:
 
 
 class BenchmarkIndex:
-    """Windows of the items and where their q-grams are."""
+    """The different windows of the items, which items have them, and where their q-grams are."""
 
     def __init__(self, items: Items):
-        self.item_ids, windows, owners = [item for item, _ in items], [], []
+        self.item_ids = [item for item, _ in items]
+        owners: dict[bytes, set[int]] = {}
         for owner, (_, text) in enumerate(items):
             codes, _ = normalise(text)
             codes = np.trim_zeros(codes)
@@ -79,9 +82,9 @@ class BenchmarkIndex:
                 continue
             last = max(0, len(codes) - WINDOW)
             for begin in sorted({*range(0, last, WINDOW // 2), last}):
-                windows.append(codes[begin:begin + WINDOW])
-                owners.append(owner)
-        self.owner = np.array(owners, np.int64)
+                owners.setdefault(codes[begin:begin + WINDOW].tobytes(), set()).add(owner)
+        windows = [np.frombuffer(window, np.uint32) for window in owners]
+        self.owners = [np.array(sorted(items), np.int64) for items in owners.values()]
         self.length = np.array([len(w) for w in windows], np.int64)
         self.edits = (self.length * EDIT_SHARE).astype(np.int64)
         self.edits = np.minimum(self.edits, (self.length - Q) // Q)  # so that at least one shared q-gram is asked for
@@ -107,17 +110,19 @@ class BenchmarkIndex:
         gram = np.searchsorted(self.grams, hashes[at])
         same = (gram < len(self.grams)) & (self.grams[np.minimum(gram, len(self.grams) - 1)] == hashes[at])
         at, gram = at[same], gram[same]
-        times = self.times[gram]
-        hit = np.repeat(self.first[gram] - (np.cumsum(times) - times), times) + np.arange(times.sum())
-        window = self.window[hit]
-        diagonal = np.repeat(at, times) - self.place[hit] + WINDOW
-        step = self.edits[window] + 1
-        found = []
-        # Bands are two steps wide and begin a step apart, so any k + 1 neighbouring diagonals lie in one.
-        for shift in (0, 1):
-            band = diagonal // step - shift
-            key, count = np.unique(window * (len(codes) + 2 * WINDOW + 2) + band + 1, return_counts=True)
-            found.append((key, count))
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        before = np.cumsum(self.times[gram])
+        cuts = np.searchsorted(before, np.arange(HITS, before[-1] if len(before) else 0, HITS))
+        for at, gram in zip(np.split(at, cuts), np.split(gram, cuts)):
+            times = self.times[gram]
+            hit = np.repeat(self.first[gram] - (np.cumsum(times) - times), times) + np.arange(times.sum())
+            window = self.window[hit]
+            diagonal = np.repeat(at, times) - self.place[hit] + WINDOW
+            step = self.edits[window] + 1
+            # Bands are two steps wide and begin a step apart, so any k + 1 neighbouring diagonals lie in one.
+            for shift in (0, 1):
+                band = diagonal // step - shift
+                found.append(np.unique(window * (len(codes) + 2 * WINDOW + 2) + band + 1, return_counts=True))
         key = np.concatenate([k for k, _ in found])
         count = np.concatenate([c for _, c in found])
         key, where = np.unique(key, return_inverse=True)
@@ -149,7 +154,7 @@ class BenchmarkIndex:
     def search(self, codes: np.ndarray) -> np.ndarray:
         """Rows ``(item, begin, end, edits)`` of windows that occur in the text within their edits."""
         rows = [np.zeros((0, 4), np.int64)]
-        for start in range(0, len(codes) if len(self.owner) else 0, SEGMENT):
+        for start in range(0, len(codes) if len(self.owners) else 0, SEGMENT):
             part = codes[start:start + SEGMENT + 2 * WINDOW]
             window, diagonal = self.candidates(part)
             for first in range(0, len(window), 20_000):
@@ -158,7 +163,10 @@ class BenchmarkIndex:
                 fits = edits <= self.edits[some]
                 some, begin = some[fits], np.clip(begin[fits], 0, len(part) - 1)
                 end = np.minimum(begin + self.length[some], len(part))
-                rows.append(np.stack([self.owner[some], begin + start, end + start, edits[fits]], axis=1))
+                same = [self.owners[window] for window in some]
+                times = [len(items) for items in same]
+                place = np.repeat(np.stack([begin + start, end + start, edits[fits]], axis=1), times, axis=0)
+                rows.append(np.column_stack([np.concatenate([*same, np.zeros(0, np.int64)]), place]))
         return np.concatenate(rows)
 
 
@@ -182,9 +190,15 @@ def item_blocks(benchmark: DataFrame) -> Iterator[Items]:
 
 def leaks_of(texts: pa.Array, items: Items) -> list[tuple[int, int, int, int, int]]:
     """``(row, item, begin, end, edits)`` for every text and item that share a passage."""
-    index, parts, places, starts, at = benchmark_index(items), [], [], [], 0
+    every = texts.to_pylist()
+    return [(part.start + row, *found) for part in text_slices(every, SEGMENT)
+            for row, *found in _leaks_of_slice(every[part], benchmark_index(items))]
+
+
+def _leaks_of_slice(texts: list[str | None], index: BenchmarkIndex) -> list[tuple[int, int, int, int, int]]:
+    parts, places, starts, at = [], [], [], 0
     for text in texts:
-        codes, own = normalise(text.as_py() or "")
+        codes, own = normalise(text or "")
         parts += [codes, np.array([BREAK], np.uint32)]
         places.append(own)
         starts.append(at)
