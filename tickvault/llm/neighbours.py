@@ -164,7 +164,11 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 5, id_column
             nth = np.arange(len(again)) - np.repeat(np.cumsum(other) - other, other)
             mine = ((own[row].astype(np.uint64) * MIX >> np.uint64(33)).astype(np.int64) % fixed)[again]
             a, b = (mine, nth) if nearest == 1 else (nth, mine)
-            yield frame.iloc[row[again]].assign(list=which[again], block=a, query_block=b)
+            placed = frame.iloc[row[again]].assign(list=which[again], block=a, query_block=b)
+            if "limit" in placed:
+                # Every list has more than k vectors. In the nearest one none is given up, so a query always finds k.
+                placed["limit"] = placed["limit"].where(placed["list"] != near.argmax(axis=1)[row[again]], math.inf)
+            yield placed
 
     def only_nearest(frames):
         return place(frames, 1)
