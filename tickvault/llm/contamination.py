@@ -26,9 +26,9 @@ EDIT_SHARE = 0.06
 #: Characters of the benchmark that one pass over the documents looks for.
 BLOCK_CHARS = 20_000_000
 #: Characters that are searched in one go.
-SEGMENT = 2_000_000
+SEGMENT = 500_000
 #: Places of shared q-grams that are counted in one go; repetitive texts have very many.
-HITS = 2_000_000
+HITS = 1_000_000
 #: Stands between texts and occurs in no item.
 BREAK = 0xFFFFFFFF
 

@@ -10,11 +10,12 @@ from pyspark.sql.window import Window
 
 from tickvault.llm import contamination, extraction, language, licences, lines, mixing, neighbours, packing, quality, ranking, simhash, toxicity
 from tickvault.llm.sampling import hash_share
-from tickvault.llm.text import count_words
+from tickvault.llm.text import bound_batches, count_words
 from tickvault.session import materialize
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
