@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tickvault.llm import contamination, lines, packing, quality, simhash
 from tickvault.llm.jobs import read
+from tickvault.llm.text import bound_batches
 from tickvault.session import materialize
 
 
@@ -33,6 +34,7 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group; rows without an id stay."""
+    bound_batches(spark)
     copies = simhash.near_duplicates(docs).filter("doc_id != component_id").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
@@ -44,6 +46,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents, each piece with its training sequence and offset."""
+    bound_batches(spark)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return packing.pack(materialize(packing.token_pieces(docs, path), "pieces"))
 
