@@ -67,3 +67,12 @@ def test_scan_prunes_columns_and_pushes_dates(spark, sf001):
 def test_bars_aggregate_partially_before_the_shuffle(spark, sf001):
     text = plan(catalog.ohlc_1min(spark, sf001))
     assert "partial_min_by" in text and "partial_max_by" in text
+
+
+def test_an_empty_table_survives_the_database(spark):
+    from tickvault import schemas
+    from tickvault.sources import jdbc
+
+    none = spark.createDataFrame([], schemas.STOCK_PRICES)
+    back = jdbc.round_trip(none, jdbc.embedded_derby_url(), "STOCK_PRICES", "trade_date", driver=jdbc.DERBY_DRIVER)
+    assert back.count() == 0 and back.dtypes == none.dtypes
