@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tickvault import schemas
 from tickvault.operators import analytics, cleaning, microbatch, reports, serving, ticks, trades, universe
 from tickvault.plans import daily, dashboard
+from tickvault.plans.database import PriceDatabase
 from tickvault.plans.warehouse import Warehouse
 from tickvault.plans.warehouse import table_read as read_table
 from tickvault.session import materialize, prepare, run_dir
@@ -387,6 +388,16 @@ def database_io(spark, folder):
                            driver=jdbc.DERBY_DRIVER)
 
 
+def database_upsert(spark, folder, as_of: dt.date = history.DEFAULT_AS_OF, run_ts=None):
+    """A dashboard's database after the daily batch, the live bars and the latest quotes were upserted into it."""
+    database = PriceDatabase(spark, jdbc.embedded_derby_url(), jdbc.DERBY_DRIVER).init()
+    jdbc.write_table(_prices(spark, folder), database.url, "stock_prices", database.driver, mode="append")
+    database.upsert("stock_prices", materialize(daily.window_batch(_raw(spark, folder), run_ts or cleaning.utc_now(), as_of), "batch"))
+    batched = materialize(_batched_ticks(spark, folder), "ticks")
+    database.publish_live(microbatch.ohlc_merge(batched), microbatch.live_quotes_upsert(batched))
+    return database.rows()
+
+
 # Reports --------------------------------------------------------------------------
 
 def history_coverage(spark, folder):
