@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tickvault import schemas
 from tickvault.operators import analytics, cleaning, microbatch, reports, serving, ticks, trades, universe
-from tickvault.plans import daily, dashboard
+from tickvault.plans import daily, dashboard, extracts
 from tickvault.plans.database import PriceDatabase
 from tickvault.plans.warehouse import Warehouse
 from tickvault.plans.warehouse import table_read as read_table
@@ -323,6 +323,12 @@ def history_backfill(spark, folder, run_ts=None):
     return wh.core()
 
 
+def extract_ledger(spark, folder, run_ts=None):
+    """What each landed extract brought, after loading all of them over the folder's core table."""
+    wh = _warehouse(spark, folder)
+    return extracts.load_extracts(wh, _raw(spark, folder), run_ts or cleaning.utc_now())
+
+
 def daily_batch_job(spark, folder, as_of: dt.date = history.DEFAULT_AS_OF, run_ts=None):
     """The summary after a full daily run: scan, clean, stage, upsert, publish."""
     wh = _warehouse(spark, folder)
