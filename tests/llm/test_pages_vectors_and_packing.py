@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -44,6 +45,45 @@ def test_odd_pages(page, text):
     assert extraction.main_text(page) == text
 
 
+WORDS = "Some plain words of an article that go on for a while, so that they make a paragraph. "
+ARTICLE = "".join(f"<p>{n} {WORDS * 2}</p>" for n in range(3))
+
+
+def paragraphs(page):
+    return [text.split()[0] for text in extraction.main_text(page).split("\n\n")]
+
+
+def test_notices_and_comments_are_no_text():
+    """A notice in a plain block, and comments that are longer than the article."""
+    notice = "<div>This site stores cookies on your device to remember your choices; if you go on reading you accept that it does so. More of it.</div>"
+    comments = "".join(f"<p>Reader {n} {WORDS}</p>" for n in range(20))
+    for article in (f"<article>{ARTICLE}</article>", f"<div><h1>0</h1>{ARTICLE}</div>"):
+        page = f'<body>{notice}{article}<section id="comments">{comments}</section></body>'
+        assert set(paragraphs(page)) == {"0", "1", "2"}
+
+
+def test_all_of_an_article_stays():
+    links = "".join(f'<li><a href="/{n}">{n}</a></li>' for n in (3, 4))
+    page = f'<body><article>{ARTICLE}<ul>{links}</ul><div class="legal-analysis"><p>5 {WORDS}</p></div></article></body>'
+    assert paragraphs(page) == ["0", "1", "2", "3", "4", "5"]
+
+
+def test_density_chooses_between_articles(monkeypatch):
+    teaser = "<article><h2>Other</h2><p>Teaser</p></article>"
+    page = f"<body>{teaser}<article>{ARTICLE}</article>{teaser}</body>"
+    assert paragraphs(page) == ["0", "1", "2"]
+    monkeypatch.setattr(extraction, "density", lambda *counts: 0.0)
+    assert paragraphs(page) == ["Other", "Teaser"]
+
+
+def test_stray_quotes_end_no_tag():
+    assert extraction.main_text("""<p title="a" b">One</p><p it's>Two</p><p title='>'>Three</p>""") == "One\n\nTwo\n\nThree"
+    for tag in ("<b it's>", '<b a=">" ', "<b "):
+        begun = time.monotonic()
+        extraction.main_text("<p>" + tag * 80_000)
+        assert time.monotonic() - begun < 10
+
+
 def test_page_rows_keep_their_number(spark, odd):
     found = jobs.page_texts(spark, odd)
     assert found.count() == jobs.read(spark, odd, "pages").count()
