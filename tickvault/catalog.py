@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tickvault import schemas
 from tickvault.operators import analytics, cleaning, microbatch, reports, serving, ticks, trades, universe
-from tickvault.plans import daily, dashboard, extracts
+from tickvault.plans import daily, dashboard, extracts, restated
 from tickvault.plans.database import PriceDatabase
 from tickvault.plans.warehouse import Warehouse
 from tickvault.plans.warehouse import table_read as read_table
@@ -355,6 +355,13 @@ def analytics_publish(spark, folder, run_ts=None):
     return wh.publish_analytics(run_ts or cleaning.utc_now())
 
 
+def restated_metrics(spark, folder, run_ts=None):
+    """The daily analytics that a catch-up load of all landed extracts changed, with their old and new figures."""
+    wh = _warehouse(spark, folder)
+    restated.publish_metrics(wh)
+    return restated.refresh_metrics(wh, daily.history_backfill(wh, _raw(spark, folder), run_ts or cleaning.utc_now()).staged)
+
+
 def dashboard_pages(spark, folder, run_ts=None):
     """Every ticker's dashboard page, read from tables published over the folder's prices and feed."""
     wh = _warehouse(spark, folder)
