@@ -1,5 +1,7 @@
 """Language identification and toxicity on small texts and on held-out labels."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,6 +42,26 @@ def test_phrases_equal_a_greedy_parse():
     assert parser.phrases([text])[0, 0] == count
 
 
+def test_every_letter_of_a_large_alphabet_counts():
+    rng = random.Random(5)
+    # Samples of 3,000 letters each, made up for the test; half of the letters are in both.
+    samples = {lang: "".join(chr(0x4E00 + first + rng.randrange(3000)) for _ in range(9000)) for lang, first in (("ja", 0), ("zh", 1500))}
+    samples["en"] = "the dog and the cat are not here " * 9
+    parser = language.CrossParser(tuple(samples.items()))
+    begin = {lang: rng.randrange(len(text) - 60) for lang, text in samples.items()}
+    texts = [text[begin[lang]:begin[lang] + 60] for lang, text in samples.items()] + [samples["ja"][5:25] + "the dog" + samples["zh"][50:90]]
+
+    def greedy(text, sample):
+        count, at = 0, 0
+        while at < len(text):
+            size = max((n for n in range(1, len(text) - at + 1) if text[at:at + n] in sample), default=1)
+            at, count = at + size, count + 1
+        return count
+
+    assert parser.phrases(texts).tolist() == [[greedy(text, f" {sample} ") for sample in samples.values()] for text in texts]
+    assert parser.predict(texts[:3])[0] == list(samples)
+
+
 def test_odd_texts_have_a_defined_language(spark):
     samples = {"de": "der hund und die katze sind nicht hier", "en": "the dog and the cat are not here"}
     rows = [(1, None, "x"), (2, "", "x"), (3, "12 !?", "x"), (4, "the dog", "x"), (None, "die katze", None), (4, "the dog", "x"),

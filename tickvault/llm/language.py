@@ -5,8 +5,9 @@ labelled text. A text is parsed against each automaton into the longest phrases
 that occur in the sample. A phrase costs about the logarithm of the sample's
 length, so the language whose phrases cost least in all is the most likely one.
 
-The automata are dense transition tables, and a batch of texts is parsed in
-blocks that advance together, so the work per character is a table lookup.
+The automata are transition tables, and a batch of texts is parsed in blocks that
+advance together. Frequent letters have columns of their own there, so a step is one
+lookup; all other letters of the samples, as in Chinese, are found by binary search.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ from tickvault.llm.text import code_points, text_slices
 UNDETERMINED = "und"
 #: Code of everything that is no letter of the sample.
 GAP = 0
-#: Letters kept for the transition tables, the most frequent ones of all samples.
-ALPHABET = 160
+#: Letters with a column of their own in the transition tables, the most frequent ones of all samples.
+COLUMNS = 160
 #: Characters that are parsed in one go; a phrase also ends at a block's end.
 BLOCK = 1024
 #: Characters that a task parses together.
@@ -101,25 +102,43 @@ class CrossParser:
         self.languages = [lang for lang, _ in samples]
         letters = Counter(c for _, text in samples for c in text.lower() if c.isalpha())
         self.code_of = np.zeros(0x110000, np.int32)
-        for code, (letter, _) in enumerate(sorted(letters.most_common(ALPHABET), key=lambda x: (-x[1], x[0])), 1):
+        for code, letter in enumerate(sorted(letters, key=lambda x: (-letters[x], x)), 1):
             self.code_of[ord(letter)] = code
-        width = int(self.code_of.max()) + 1
-        tables, starts, costs, base = [], [], [], 0
+        self.letters = len(letters) + 1
+        self.width = width = min(len(letters), COLUMNS) + 1
+        automata = []
         for _, text in samples:
             codes = _codes(f" {text.lower()} ", self.code_of)
-            states = suffix_automaton(codes.tolist())
-            table = np.full((len(states), width), -1, np.int64)
-            for state, step in enumerate(states):
-                table[state, list(step.keys())] = list(step.values())
-            # Where no phrase goes on, a new one begins with the character; bit 0 says so.
-            begun = np.where(table[0] < 0, 0, table[0])
-            table = np.where(table < 0, (begun + base) * width * 2 + 1, (table + base) * width * 2)
-            tables.append(table.astype(np.int64).ravel())
-            starts.append(base * width * 2)
-            costs.append(np.log2(max(2, len(codes))))
-            base += len(states)
-        self.table = np.concatenate(tables) if tables else np.zeros(0, np.int64)
-        self.starts, self.costs = np.array(starts, np.int64), np.array(costs)
+            automata.append((len(codes), suffix_automaton(codes.tolist())))
+        bases = np.cumsum([0, *(len(states) for _, states in automata)])
+        # A state is known by where its row begins, doubled; bit 0 says that a phrase began with the last character.
+        self.table = np.empty((bases[-1], width), np.int32 if bases[-1] * width * 2 < 2**31 else np.int64)
+        self.starts = bases[:-1] * width * 2
+        self.costs = np.array([np.log2(max(2, size)) for size, _ in automata])
+        #: Where a phrase that begins with a letter leads, for each language.
+        self.begun = np.repeat(self.starts[:, None] + 1, self.letters, axis=1)
+        keys, targets = [], []
+        for k, (base, (_, states)) in enumerate(zip(bases.tolist(), automata)):
+            for code, after in states[0].items():
+                self.begun[k, code] = (after + base) * width * 2 + 1
+            for state, step in enumerate(states, base):
+                self.table[state] = self.begun[k, :width]
+                for code, after in step.items() if state > base else ():
+                    if code < width:
+                        self.table[state, code] = (after + base) * width * 2
+                    else:
+                        keys.append(state * self.letters + code)
+                        targets.append((after + base) * width * 2)
+        self.table = self.table.ravel()
+        order = np.argsort(np.array(keys, np.int64))
+        self.keys = np.append(np.array(keys, np.int64)[order], np.iinfo(np.int64).max)
+        self.targets = np.append(np.array(targets, np.int64)[order], 0)
+
+    def _search(self, state: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """The next states, one row a language, for letters without a column."""
+        wanted = (state >> 1) // self.width * self.letters + codes
+        at = np.searchsorted(self.keys, wanted)
+        return np.where(self.keys[at] == wanted, self.targets[at], self.begun[:, codes])
 
     def phrases(self, texts: list[str]) -> np.ndarray:
         """Number of phrases, one row a text and one column a language."""
@@ -137,11 +156,16 @@ class CrossParser:
         order = np.argsort(-size, kind="stable")
         owner, begin, size = owner[order], begin[order], size[order]
         state = np.repeat(self.starts[:, None], len(owner), axis=1)
-        count = np.ones((len(self.languages), len(owner)), np.int64)
+        count = np.zeros((len(self.languages), len(owner)), np.int64)
+        searched = codes.max() >= self.width
         running = np.searchsorted(-size, -np.arange(size[0]), side="left")
         for at in range(size[0]):
             n = running[at]
-            step = self.table[(state[:, :n] >> 1) + codes[begin[:n] + at]]
+            code = codes[begin[:n] + at]
+            rare = np.flatnonzero(code >= self.width) if searched else ()
+            step = self.table[(state[:, :n] >> 1) + (np.minimum(code, self.width - 1) if len(rare) else code)]
+            if len(rare):
+                step[:, rare] = self._search(state[:, rare], code[rare])
             count[:, :n] += step & 1
             state[:, :n] = step
         np.add.at(found, owner, count.T)
