@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tickvault.llm import jobs, language, toxicity
+from tickvault.llm import jobs, language, sampling, toxicity
 
 DOCUMENTS = "doc_id long, text string, lang string"
 
@@ -112,6 +112,21 @@ def test_inflected_forms_do_not_hide_misspellings(spark):
     assert [f[0] > 0 for f in found] == [True] * 6 + [False] * 2
 
 
+def test_a_large_lexicon_is_learnt_whole_and_copies_prove_nothing(spark):
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(7))
+    # Made up for the test: 400 terms in 20 marked documents each, and a marked text that was copied 200 times with small edits.
+    terms = [word() for _ in range(400)]
+    rows = [(i, 1, " ".join([word(), *rng.sample(terms[i % 20::20], 20), word()])) for i in range(400)]
+    rows += [(1000 + i, 0, " ".join(word() for _ in range(20))) for i in range(400)]
+    copied = [word() for _ in range(60)]
+    rows += [(2000 + i, 1, " ".join([*copied[:i % 60], word(), *copied[i % 60 + 1:]])) for i in range(200)]
+    sample = sampling.one_of_near_copies(spark.createDataFrame(rows, "doc_id long, toxic int, text string"))
+    learnt = {term.text for term in toxicity.learn_terms(sample, "toxic")}
+    assert all(any(word.startswith(text) for text in learnt) for word in terms)
+    assert not any(word.startswith(text) for word in copied if word[:4] not in {t[:4] for t in terms} for text in learnt)
+
+
 def test_quoted_terms_count_apart():
     automaton = toxicity.TermAutomaton([toxicity.Term("banana", False, 2.0)])
     direct, quoted, nothing, null = toxicity.scan(

@@ -34,3 +34,23 @@ def labelled_ids(labels: DataFrame, label: str, id_column: str = "doc_id", per_l
 def rows_of_ids(table: DataFrame, ids: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """The rows of ``table`` with one of ``ids``, a table that ``labelled_ids`` bounds."""
     return table.join(F.broadcast(ids), id_column)
+
+
+def one_of_near_copies(sample: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """``sample`` with one row of each group of near copies, so that no text counts as evidence many times.
+
+    A row goes if it has a MinHash value over runs of three words in common with
+    one of smaller id; four values are compared one after another, so an edited copy stays only
+    if the edits changed all four.
+    """
+    runs = F.transform(F.array(F.split(F.lower("text"), r"\s+")), lambda words: F.transform(
+        words, lambda word, at: F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2))))[0]
+    ends = F.transform(F.array(runs), lambda run: F.struct(
+        F.array_min(run).alias("lowest"), F.array_max(run).alias("highest"),
+        F.array_min(F.filter(run, lambda x: x >= 0)).alias("above"), F.array_max(F.filter(run, lambda x: x < 0)).alias("below")))[0]
+    values = ("lowest", "highest", "above", "below")
+    rows = sample.select(F.col(id_column).alias("id"), ends.alias("ends")).select("id", "ends.*")
+    for value in values:
+        rest = [name for name in values if name != value]
+        rows = rows.groupBy(value).agg(F.min(F.struct("id", *rest)).alias("row")).select(value, "row.*")
+    return rows_of_ids(sample, rows.select(F.col("id").alias(id_column)), id_column)

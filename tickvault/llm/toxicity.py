@@ -11,6 +11,7 @@ matches it counts for more.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -20,15 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.llm import logistic
-from tickvault.llm.sampling import labelled_ids, rows_of_ids
+from tickvault.llm.sampling import labelled_ids, one_of_near_copies, rows_of_ids
 from tickvault.llm.text import code_points, text_slices
+from tickvault.session import materialize
 
 #: Labelled documents of each label that the model is fitted on.
 PER_LABEL = 3000
-#: Lexicon entries at most, the best supported first, and as many whole words beside their stems.
-MAX_TERMS = 250
-#: Evidence that a term must have, as a share of the strongest one's; chance finds are weaker.
-LEAST_SHARE = 0.5
+#: A term is learnt if a harmless word would be spread as unevenly over the labels less often than this.
+CHANCE = 1e-5
 #: Letters of a stem.
 STEMS = (4, 9)
 #: Shorter words have too many neighbours to allow an edit.
@@ -64,27 +64,34 @@ def learn_terms(documents: DataFrame, label: str) -> list[Term]:
                      F.when(F.length("word") >= STEMS[0], stems).otherwise(F.array().cast("array<struct<text:string,stem:boolean>>")))
     sizes = {row[0]: row[1] for row in documents.groupBy(label).count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
+    if not toxic or not clean:
+        return []
     share = lambda column, size: (column + 0.5) / (size + 1.0)
+    surprise = lambda seen, size: F.when(seen > 0, seen * F.log(seen / (F.col("toxic") + F.col("clean")) * (toxic + clean) / size)).otherwise(0.0)
     found = (
         words.groupBy("word").agg(F.sum(F.col(label)).alias("toxic"), F.sum(1 - F.col(label)).alias("clean"))
-        .filter("toxic > 0 or clean > 0").select(F.explode(forms).alias("form"), "toxic", "clean")
+        .select(F.explode(forms).alias("form"), "toxic", "clean")
         .groupBy("form").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .withColumn("odds", F.log(share(F.col("toxic"), toxic) / share(F.col("clean"), clean)))
         .withColumn("sure", F.col("odds") - 1.5 * F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5)))
-        .filter((F.col("toxic") >= 3) & (F.col("sure") > 0.7))
+        # Chernoff's bound on the chance that so many of a word's documents are toxic.
+        .filter((F.col("sure") > 0.7) & (surprise(F.col("toxic"), toxic) + surprise(F.col("clean"), clean) > -math.log(CHANCE)))
         .orderBy(F.desc("toxic"), F.asc("form.stem"), F.desc(F.length("form.text")), "form.text")
-        .limit(20 * MAX_TERMS).collect()
+        .collect()
     )
     terms: list[Term] = []
     whole: list[Term] = []
-    strongest = max((row.sure for row in found), default=0.0)
+    chosen: dict[str, bool] = {}
+    beginnings: set[str] = set()
     for row in found:
         text = row.form.text
-        if row.sure < strongest * LEAST_SHARE:
-            continue
-        if len(terms) < MAX_TERMS and not any(text.startswith(t.text) or t.text.startswith(text) for t in terms):
+        own = [text[:n] for n in range(1, len(text) + 1)]
+        above = [chosen[part] for part in own if part in chosen]
+        if not above and text not in beginnings:
             terms.append(Term(text, row.form.stem, row.sure))
-        elif len(whole) < MAX_TERMS and (word := Term(text, row.form.stem, row.sure)).edits and any(t.stem and text.startswith(t.text) for t in terms):
+            chosen[text] = row.form.stem
+            beginnings.update(own)
+        elif (word := Term(text, row.form.stem, row.sure)).edits and any(above):
             # Its stem finds the word as it is written; only the word itself finds its misspellings.
             whole.append(word)
     return terms + whole
@@ -252,11 +259,13 @@ class ToxicityModel:
 def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic", per_label: int = PER_LABEL) -> ToxicityModel:
     """Learn lexicon and weights from the documents that ``labels(doc_id, label)`` marks 0 or 1.
 
-    At most ``per_label`` documents of each label are read. Misspellings that
+    At most ``per_label`` documents of each label are read, and near copies among
+    them count once. Misspellings that
     clean documents of the sample use are ordinary words, and are left alone.
     """
     labels = labels.filter(F.col(label).isin(0, 1))
-    sample = rows_of_ids(documents.select("doc_id", "text").filter(F.col("text").isNotNull()), labelled_ids(labels, label, per_label=per_label))
+    read = rows_of_ids(documents.select("doc_id", "text").filter(F.col("text").isNotNull()), labelled_ids(labels, label, per_label=per_label))
+    sample = materialize(one_of_near_copies(materialize(read, "labelled")), "labelled")
     automaton = TermAutomaton(learn_terms(sample, label))
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
