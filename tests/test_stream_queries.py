@@ -1,14 +1,39 @@
 """The stream queries over whole tables, checked by the laws they promise."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
-from tickvault import catalog
+from tickvault import catalog, schemas
 from tickvault.functions import rnd
 from tickvault.operators import ticks
 from tickvault.sources import tables
 
 
+@pytest.fixture
+def parts(spark, tmp_path):
+    """Tables stored as folders of three part files, as large ones are. Their messages and trades are made up."""
+    quotes = [{"ticker": t, "price": 10.0 + n, "volume": n, "ts": 1704205800000 + 25_000 * n} for n in range(12) for t in ("AAA", "BBB")]
+    messages = [(q["ticker"].encode(), json.dumps(q).encode(), "quotes", 0, n, None, 0) for n, q in enumerate(quotes)]
+    frames = [(None, json.dumps({"type": "trade", "data": [{"s": q["ticker"], "p": q["price"], "v": 1, "t": q["ts"]}]})) for q in quotes]
+    for name, rows, schema in (("quote_messages", messages, schemas.QUOTE_MESSAGES), ("trade_frames", frames, schemas.TRADE_FRAMES)):
+        spark.createDataFrame(rows, schema).repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    return str(tmp_path)
+
+
+def test_quote_source_delivers_a_table_of_many_files(spark, parts):
+    got = catalog.quote_source(spark, parts)
+    want = tables.quote_messages(spark, parts).select(got.columns)
+    assert got.count() == want.count() == 24
+    assert got.exceptAll(want).count() == 0
+
+
+def test_live_job_reads_a_table_of_many_files(spark, parts):
+    assert catalog.quote_stream_job(spark, parts).count() == catalog.ohlc_1min(spark, parts).count() == 10
+    assert [r.ticker for r in catalog.live_quotes_stream(spark, parts).orderBy("ticker").collect()] == ["AAA", "BBB"]
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_stream_bars_agree_with_one_batch(spark, request, which):
     folder = request.getfixturevalue(which)

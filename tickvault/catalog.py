@@ -446,7 +446,7 @@ def _live_run(spark, folder):
     prepare(spark)
     sink_root, checkpoint = _stream_dirs(spark, "live")
     sink = live.LiveSink(spark, sink_root)
-    stream = sources.quote_file_stream(spark, folder, glob="quote_messages.parquet")
+    stream = sources.table_stream(spark, folder, "quote_messages", schemas.QUOTE_MESSAGES)
     live.start_live_job(stream, sink, checkpoint, available_now=True).awaitTermination()
     return sink
 
@@ -490,7 +490,7 @@ def quote_source(spark, folder):
     """Every broker message delivered once by a stream."""
     prepare(spark)
     sink, checkpoint = _stream_dirs(spark, "quote-source")
-    stream = sources.quote_file_stream(spark, folder, glob="quote_messages.parquet")
+    stream = sources.table_stream(spark, folder, "quote_messages", schemas.QUOTE_MESSAGES)
     feed.start_quote_copy(stream, sink, checkpoint, available_now=True).awaitTermination()
     return spark.read.parquet(sink)
 

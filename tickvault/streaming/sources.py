@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickvault import schemas
+from tickvault.session import hadoop_files
+from tickvault.sources.tables import table_path
 
 
 def file_stream(spark: SparkSession, folder: str, schema, glob: str | None = None,
@@ -24,6 +26,16 @@ def file_stream(spark: SparkSession, folder: str, schema, glob: str | None = Non
     return reader.load(folder)
 
 
+def table_stream(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
+    """Stream table ``<folder>/<name>.parquet``, which may be one file or a folder of part files."""
+    path = table_path(folder, name)
+    files, table = hadoop_files(spark, path)
+    if files.getFileStatus(table).isDirectory():
+        return file_stream(spark, path, schema)
+    # A file stream takes folders only.
+    return file_stream(spark, folder, schema, glob=f"{name}.parquet")
+
+
 def quote_file_stream(spark: SparkSession, folder: str, glob: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Broker messages landed as Parquet files, read as a stream."""
