@@ -34,6 +34,12 @@ def test_live_job_reads_a_table_of_many_files(spark, parts):
     assert [r.ticker for r in catalog.live_quotes_stream(spark, parts).orderBy("ticker").collect()] == ["AAA", "BBB"]
 
 
+def test_trade_feed_publishes_a_table_of_many_files(spark, parts):
+    fed, published = catalog.trade_feed_job(spark, parts), catalog.quote_publish(spark, parts)
+    assert fed.count() == published.count() == 24
+    assert fed.exceptAll(published.select(fed.columns)).count() == 0
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_stream_bars_agree_with_one_batch(spark, request, which):
     folder = request.getfixturevalue(which)

@@ -499,7 +499,7 @@ def trade_feed_job(spark, folder):
     """The producer stream's topic: one keyed message per trade."""
     prepare(spark)
     sink, checkpoint = _stream_dirs(spark, "trade-feed")
-    stream = sources.frame_file_stream(spark, folder, glob="trade_frames.parquet")
+    stream = sources.table_stream(spark, folder, "trade_frames", schemas.TRADE_FRAMES)
     feed.start_trade_feed(stream, sink, checkpoint, available_now=True).awaitTermination()
     return spark.read.parquet(sink)
 
