@@ -40,6 +40,12 @@ def test_trade_feed_publishes_a_table_of_many_files(spark, parts):
     assert fed.exceptAll(published.select(fed.columns)).count() == 0
 
 
+def test_watermarked_bars_of_a_table_of_many_files(spark, parts):
+    bars = catalog.ohlc_1min_watermarked(spark, parts)
+    assert bars.count() == 10
+    assert bars.exceptAll(catalog.ohlc_1min(spark, parts).select(bars.columns)).count() == 0
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_stream_bars_agree_with_one_batch(spark, request, which):
     folder = request.getfixturevalue(which)
